@@ -97,6 +97,7 @@ class BatchResult:
     accepted: DataFrame
     rejected: DataFrame
     removed: dict[str, DataFrame]
+    resolved: DataFrame | None = None
 
 
 def _accepted_versions(postings: DataFrame, sentiment_results: DataFrame,
@@ -233,7 +234,8 @@ def apply_batch(spark: SparkSession, state: Warehouse, postings: DataFrame,
     })
     last = accepted.agg(F.max("seq")).first()[0]
     last_seq = max([s for s in (state.last_seq, last) if s is not None], default=None)
-    return BatchResult(Warehouse(tables, counters, last_seq), accepted, rejected, removed)
+    return BatchResult(Warehouse(tables, counters, last_seq), accepted, rejected, removed,
+                       resolved)
 
 
 def _upsert_fact(current: DataFrame, resolved: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,0 +1,6 @@
+"""DuckDB statements that state what some jobs return, used by the tests.
+
+Each statement reads the raw tables as views named after them.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
