@@ -399,3 +399,45 @@ def company_hiring_profile(spark, base):
 
 def skill_pairs(spark, base, k: int = 20):
     return analytics.skill_pairs(_wh(spark, base), k)
+
+
+# ---- text analysis ---------------------------------------------------------
+def _descriptions(spark, base):
+    return (Feeds(spark, base).postings.dropDuplicates(["seq"])
+            .select("job_id", "seq", F.col("job_description").alias("text")))
+
+
+def text_sentiment(spark, base):
+    from hirestar.operators.text import text_sentiment as run
+
+    return run(_descriptions(spark, base), Feeds(spark, base).lexicon)
+
+
+def text_key_phrases(spark, base, k: int = 10):
+    from hirestar.operators.text import key_phrases
+
+    return key_phrases(_descriptions(spark, base), Feeds(spark, base).stopwords, k).withColumn(
+        "source_field", F.lit("Job Description"))
+
+
+def text_entities(spark, base):
+    from hirestar.operators.text import text_entities as run
+
+    return run(_descriptions(spark, base), Feeds(spark, base).gazetteer)
+
+
+def enrich_postings(spark, base, k: int = 10):
+    from hirestar.plans.enrich import enrich_postings as run
+
+    f = Feeds(spark, base)
+    return run(f.postings, f.lexicon, f.stopwords, f.gazetteer, k)
+
+
+def enrich_batched(spark, base, batch_size: int = 5):
+    from hirestar.operators.batched import LexiconScorer, enrich_batched as run
+
+    rows = Feeds(spark, base).lexicon.collect()
+    weights = {r["term"].lower(): r["weight"] * (1 if r["polarity"] == "positive" else -1)
+               for r in rows}
+    return run(_descriptions(spark, base), "text", lambda: LexiconScorer(weights),
+               "score double, label string", batch_size, skip_all_empty=True)
