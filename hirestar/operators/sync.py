@@ -102,7 +102,7 @@ def sync_children(current: DataFrame, lists: DataFrame, elements: DataFrame, spe
                       if c not in spec.kept_cols]))
     removed = (touched.join(kept.select(spec.id_col), spec.id_col, "left_anti")
                .drop("_key"))
-    table = (untouched.unionByName(kept.select(*current.columns))
+    table = (untouched.select(*current.columns).unionByName(kept.select(*current.columns))
              .unionByName(new_rows.select(*current.columns)))
     table = stage(table, f"table-{spec.id_col}")
     return table, removed, n_created

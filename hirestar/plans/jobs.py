@@ -441,3 +441,27 @@ def enrich_batched(spark, base, batch_size: int = 5):
                for r in rows}
     return run(_descriptions(spark, base), "text", lambda: LexiconScorer(weights),
                "score double, label string", batch_size, skip_all_empty=True)
+
+
+# ---- incremental loading and clustered layout ------------------------------
+def incremental_load(spark, base, batch_size: int = 5000, store_root: str | None = None):
+    from hirestar.plans.incremental import incremental_load as run
+    from hirestar.session import scratch_path
+
+    f = Feeds(spark, base)
+    store = run(spark, store_root or scratch_path(spark, "incremental"), f.postings,
+                f.sentiment_results, f.phrase_results, f.entity_results, batch_size)
+    return posting_summary(store.read(store.latest()[1]))
+
+
+def write_clustered(spark, base, out_root: str | None = None):
+    from hirestar.session import scratch_path
+    from hirestar.sources import sinks
+
+    wh = _wh(spark, base)
+    root = out_root or scratch_path(spark, "clustered")
+    sinks.write_fact_clustered(wh["fact_job"], wh["dim_date"], f"{root}/fact_job")
+    sinks.write_audit_partitioned(wh["audit_log"], f"{root}/audit_log")
+    return sinks.read_fact(spark, f"{root}/fact_job").select(
+        "job_id", "company_id", "location_id", "role_id", "portal_id", "date_id",
+        "salary_min", "salary_max", "sentiment_score")
