@@ -465,3 +465,41 @@ def write_clustered(spark, base, out_root: str | None = None):
     return sinks.read_fact(spark, f"{root}/fact_job").select(
         "job_id", "company_id", "location_id", "role_id", "portal_id", "date_id",
         "salary_min", "salary_max", "sentiment_score")
+
+
+# ---- streaming ----------------------------------------------------------------
+def _stream_dirs(spark, name):
+    from hirestar.session import scratch_path
+
+    root = scratch_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint", root
+
+
+def stream_dedup_deliveries(spark, base):
+    from hirestar.streaming import jobs as streaming
+
+    out, ck, _ = _stream_dirs(spark, "stream-dedup")
+    return streaming.dedup_deliveries(spark, base, out, ck).select(
+        "job_id", "seq", "company", "skills", "extracted_at")
+
+
+def stream_hourly_intake(spark, base):
+    from hirestar.streaming import jobs as streaming
+
+    out, ck, _ = _stream_dirs(spark, "stream-intake")
+    return streaming.hourly_intake(spark, base, out, ck)
+
+
+def stream_skill_demand(spark, base):
+    from hirestar.streaming import jobs as streaming
+
+    out, ck, _ = _stream_dirs(spark, "stream-skills")
+    return streaming.skill_demand(spark, base, base, out, ck)
+
+
+def stream_load_warehouse(spark, base):
+    from hirestar.streaming import jobs as streaming
+
+    out, ck, root = _stream_dirs(spark, "stream-load")
+    store = streaming.load_warehouse_stream(spark, base, base, f"{root}/store", ck)
+    return posting_summary(store.read(store.latest()[1]))
