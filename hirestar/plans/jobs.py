@@ -503,3 +503,75 @@ def stream_load_warehouse(spark, base):
     out, ck, root = _stream_dirs(spark, "stream-load")
     store = streaming.load_warehouse_stream(spark, base, base, f"{root}/store", ck)
     return posting_summary(store.read(store.latest()[1]))
+
+
+# ---- graph, estimates, models and retrieval -------------------------------
+def _stager(spark):
+    from hirestar.operators.stage import Stager
+
+    return Stager(spark)
+
+
+def skill_graph_components(spark, base, min_postings: int = 2):
+    from hirestar.plans.graph import skill_graph_components as run
+
+    return run(_wh(spark, base), min_postings, _stager(spark))
+
+
+def skill_rank(spark, base):
+    from hirestar.plans.graph import skill_rank as run
+
+    return run(_wh(spark, base), stage=_stager(spark))
+
+
+def approx_distinct_companies(spark, base):
+    from hirestar.plans.approx import approx_distinct_companies as run
+
+    return run(Feeds(spark, base).postings)
+
+
+def approx_salary_quantiles(spark, base):
+    from hirestar.plans.approx import approx_salary_quantiles as run
+
+    return run(_wh(spark, base))
+
+
+def approx_top_skills(spark, base):
+    from hirestar.plans.approx import approx_top_skills as run
+
+    return run(Feeds(spark, base).postings)
+
+
+def learn_sentiment_classifier(spark, base, model_path: str | None = None):
+    from hirestar.plans.ml import learn_sentiment_classifier as run
+    from hirestar.session import scratch_path
+
+    f = Feeds(spark, base)
+    return run(spark, f.postings, f.sentiment_results,
+               model_path or scratch_path(spark, "sentiment-model"))
+
+
+def predict_salary(spark, base, model_path: str | None = None):
+    from hirestar.plans.ml import predict_salary as run
+    from hirestar.session import scratch_path
+
+    return run(spark, _wh(spark, base), model_path or scratch_path(spark, "salary-model"))
+
+
+def similar_postings(spark, base, question: str = "python sql data engineer remote",
+                     k: int = 10):
+    from hirestar.plans.retrieval import similar_postings as run
+
+    return run(spark, _wh(spark, base), Feeds(spark, base).stopwords, question, k)
+
+
+def near_duplicate_postings(spark, base, threshold: float = 0.7):
+    from hirestar.plans.retrieval import near_duplicate_postings as run
+
+    return run(_wh(spark, base), threshold, stage=_stager(spark))
+
+
+def answer_question(spark, base, question: str = "What are the top 10 most in-demand skills?"):
+    from hirestar.plans.answer import answer_question as run
+
+    return run(_wh(spark, base), question)
