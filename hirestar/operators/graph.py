@@ -7,9 +7,10 @@ values are written out (``stage``) so the plan and lineage stay short.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
+from hirestar.operators.stage import Stager
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, stage=None,
                          max_rounds: int = 1000) -> DataFrame:
@@ -20,7 +21,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, stage=None,
     smallest label among itself and its neighbours, then the label of its
     label, which roughly halves the remaining distance per round.
     """
-    stage = stage or (lambda df, name: df)
+    stage = stage or Stager(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = stage(both, "cc-edges")
@@ -34,11 +35,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, stage=None,
                   .select(F.col("a.node").alias("node"),
                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
                           .alias("label")))
-        jumped = (stage(jumped, f"cc-{i}") if i % 5 == 4
-                  else jumped.persist(StorageLevel.MEMORY_AND_DISK))
+        # Written every round: the round refers to its input three times, so
+        # an unwritten chain of rounds would grow the plan geometrically.
+        jumped = stage(jumped, f"cc-{i}")
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
-        labels.unpersist()
         labels = jumped
         if changed == 0:
             break
@@ -46,38 +47,51 @@ def connected_components(nodes: DataFrame, edges: DataFrame, stage=None,
 
 
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                      tol: float = 1e-12, max_rounds: int = 500, stage=None) -> DataFrame:
+                      tol: float = 1e-14, max_rounds: int = 2000, steps_per_write: int = 10,
+                      stage=None) -> DataFrame:
     """``(node, score)``: the fixed point of
     score(v) = (1-d)/N + d * (sum_u score(u) w(u,v)/W(u) + D/N),
-    with ``edges(src, dst, weight)`` directed (list both directions for an
-    undirected graph), W(u) the out-weight of u and D the score of nodes
-    without edges.  Iterates until the largest change is below ``tol``.
+    with ``edges(src, dst, weight)`` listing both directions of each
+    undirected edge, W(u) the total weight of u and D the summed score of
+    nodes without edges.
+
+    In an undirected graph a node without edges also receives nothing, so at
+    the fixed point every such node scores s0 = ((1-d)/N) / (1 - d*k/N) for k
+    of them and D = k*s0 is a constant.  The remaining nodes then iterate
+    score = c + d * flow(score), a contraction whose plan refers to the
+    previous scores once; ``steps_per_write`` steps are chained per written
+    result and iteration stops when the largest change over a write is below
+    ``tol``.
     """
-    stage = stage or (lambda df, name: df)
+    stage = stage or Stager(nodes.sparkSession)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     trans = stage(edges.join(out_w, "src")
                   .select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")), "pr-edges")
-    has_out = out_w.select(F.col("src").alias("node")).withColumn("_out", F.lit(True))
-    nodes = stage(nodes.select("node").join(has_out, "node", "left"), "pr-nodes")
-    scores = nodes.select("node", F.lit(1.0 / n).alias("score"))
-    for i in range(max_rounds):
-        dangling = (scores.join(nodes.where(F.col("_out").isNull()), "node")
-                    .agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0])
-        base = (1.0 - damping) / n + damping * dangling / n
-        flow = (trans.join(scores.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
-        new = (nodes.select("node").join(flow, "node", "left")
-               .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
-                       .alias("score")))
-        new = new.persist(StorageLevel.MEMORY_AND_DISK) if i % 10 else stage(new, f"pr-{i}")
-        delta = (new.join(scores.withColumnRenamed("score", "old"), "node")
+    linked = stage(nodes.select("node").join(out_w.select(F.col("src").alias("node")), "node",
+                                             "left_semi"), "pr-linked")
+    isolated = nodes.select("node").join(linked, "node", "left_anti")
+    k = isolated.count()
+    s0 = ((1.0 - damping) / n) / (1.0 - damping * k / n)
+    const = (1.0 - damping) / n + damping * k * s0 / n
+    scores = stage(linked.select("node", F.lit(1.0 / n).alias("score")), "pr-start")
+    rounds = 0
+    while rounds < max_rounds:
+        current = scores
+        for _ in range(steps_per_write):
+            flow = (trans.join(current.withColumnRenamed("node", "src"), "src")
+                    .groupBy(F.col("dst").alias("node"))
+                    .agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
+            current = (linked.join(flow, "node", "left")
+                       .select("node", (F.lit(const) + F.lit(damping)
+                                        * F.coalesce("_in", F.lit(0.0))).alias("score")))
+        rounds += steps_per_write
+        current = stage(current, f"pr-{rounds}")
+        delta = (current.join(scores.withColumnRenamed("score", "old"), "node")
                  .agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0])
-        scores.unpersist()
-        scores = new
-        if delta is not None and delta < tol:
+        scores = current
+        if delta is None or delta < tol:
             break
-    return scores
+    return scores.unionByName(isolated.select("node", F.lit(s0).alias("score")))

@@ -13,6 +13,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_spark("local[4]", app_name="hirestar-tests", shuffle_partitions=4)
+    session = get_spark("local[4]", app_name="hirestar-tests", shuffle_partitions=4,
+                        conf={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
