@@ -146,8 +146,10 @@ def data_quality_report(postings: DataFrame) -> DataFrame:
 
 def portal_freshness(postings: DataFrame, stale_days: int = 30) -> DataFrame:
     """Days from posting date to extraction per portal text."""
-    v = (dedupe_deliveries(postings)
-         .where(F.col("job_portal").isNotNull() & F.col("job_posting_date").isNotNull())
+    # Rows sharing a seq are whole copies, so filtering before deduplication
+    # is equivalent and lets the filter reach the Parquet scan.
+    v = (dedupe_deliveries(postings.where(F.col("job_portal").isNotNull()
+                                          & F.col("job_posting_date").isNotNull()))
          .withColumn("delay", F.datediff(F.to_date("extracted_at"), F.col("job_posting_date"))))
     return v.groupBy("job_portal").agg(
         F.count(F.lit(1)).alias("version_count"),
