@@ -96,7 +96,9 @@ def key_phrases(docs: DataFrame, stopwords: DataFrame, k: int = 10, text_col: st
     the sum over its words.  Ties break on the phrase text.
     """
     ids = list(id_cols)
-    docs = docs.where(F.length(text_col) > 0)
+    # Every later aggregation and window is per document: partition once by
+    # the document key so none of them shuffles word-level rows again.
+    docs = docs.where(F.length(text_col) > 0).repartition(*ids)
     # Chunks are the text between any character that is neither a letter, a
     # digit nor white space; words inside a chunk are separated by white space.
     chunks = docs.select(*ids, F.posexplode(F.split(F.lower(F.col(text_col)),
@@ -105,7 +107,9 @@ def key_phrases(docs: DataFrame, stopwords: DataFrame, k: int = 10, text_col: st
     words = chunks.select(*ids, "_c", F.posexplode(F.regexp_extract_all("chunk", F.lit(TERM), 0))
                           .alias("_w", "word"))
     stop = stopwords.select(F.lower("word").alias("word")).distinct().withColumn("_stop", F.lit(True))
-    words = words.join(stop, "word", "left")
+    # The stop-word list is broadcast only after its size is checked.
+    words = words.join(F.broadcast(stop) if _checked_rows(stop) is not None else stop,
+                       "word", "left")
     # A phrase is numbered by the stop words before it within its chunk.
     order = Window.partitionBy(*ids, "_c").orderBy("_w")
     words = (words.withColumn("_ph", F.sum(F.when(F.col("_stop"), 1).otherwise(0)).over(order))
@@ -115,12 +119,14 @@ def key_phrases(docs: DataFrame, stopwords: DataFrame, k: int = 10, text_col: st
                .select(*ids, F.transform("_ws", lambda x: x["word"]).alias("words")))
     phrases = phrases.withColumns({"phrase": F.array_join("words", " "),
                                    "_len": F.size("words")})
-    per_word = (phrases.select(*ids, "_len", F.explode("words").alias("word"))
-                .groupBy(*ids, "word").agg(F.count(F.lit(1)).alias("_freq"),
-                                           F.sum("_len").alias("_deg"))
-                .select(*ids, "word", (F.col("_deg") / F.col("_freq")).alias("_ws")))
-    scored = (phrases.select(*ids, "phrase", F.posexplode("words").alias("_i", "word")).distinct()
-              .join(per_word, ids + ["word"])
+    # deg/freq per word over the document's candidates, as a window over the
+    # exploded candidates: the rows are already partitioned by document, so
+    # this neither shuffles nor evaluates the candidates a second time.
+    per_doc_word = Window.partitionBy(*ids, "word")
+    scored = (phrases.select(*ids, "phrase", "_len", F.posexplode("words").alias("_i", "word"))
+              .withColumn("_ws", F.sum("_len").over(per_doc_word)
+                          / F.count(F.lit(1)).over(per_doc_word))
+              .select(*ids, "phrase", "_i", "word", "_ws").distinct()
               .groupBy(*ids, "phrase").agg(F.sum("_ws").alias("score")))
     rank = F.row_number().over(Window.partitionBy(*ids).orderBy(F.desc("score"), "phrase"))
     return (scored.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
