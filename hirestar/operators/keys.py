@@ -48,3 +48,33 @@ def assign_keys(df: DataFrame, order_cols: list[str], id_col: str, offset: int =
                                      + F.row_number().over(within)).cast("bigint"))
                 .drop("_bucket", "_base"))
     return numbered, n
+
+
+def ordered_row_number(df: DataFrame, order: list, col: str,
+                       max_rows_per_task: int = 2_000_000) -> DataFrame:
+    """Add ``col`` = 1, 2, ... over ``order``, which must be a total order.
+
+    A frame of at most ``max_rows_per_task`` rows is numbered by one window.
+    A larger one is range-partitioned on the whole order (so a value shared
+    by many rows is split by the tie-breaking columns), written once so its
+    partition numbers stay fixed when tasks are retried, and numbered per
+    partition; the offsets table has one row per partition and is broadcast.
+    """
+    from hirestar.operators.stage import Stager
+
+    n = df.count()
+    if n <= max_rows_per_task:
+        w = Window.partitionBy(F.lit(0)).orderBy(*order)
+        return df.withColumn(col, F.row_number().over(w).cast("int"))
+    parts = math.ceil(n / max_rows_per_task)
+    ranged = Stager(df.sparkSession)(
+        df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()),
+        "ranged")
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(running), F.lit(0))
+                           .alias("_base"))
+    within = Window.partitionBy("_part").orderBy(*order)
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .withColumn(col, (F.col("_base") + F.row_number().over(within)).cast("int"))
+            .drop("_part", "_base"))

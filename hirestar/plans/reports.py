@@ -11,6 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from hirestar.functions.text import norm_key
+from hirestar.operators.keys import ordered_row_number
 from hirestar.plans import views
 from hirestar.plans.load import Warehouse
 from hirestar.plans.replies import latest_payload, latest_sentiment
@@ -39,14 +40,30 @@ def warehouse_stats(wh: Warehouse) -> DataFrame:
 
 def roles_by_salary(wh: Warehouse) -> DataFrame:
     """All roles' salary summaries, highest average upper salary first."""
-    order = Window.orderBy(F.desc_nulls_last("avg_salary_max"), "role_id")
-    return views.salary_by_role(wh).select(F.row_number().over(order).cast("int")
-                                           .alias("position"), "*")
+    roles = views.salary_by_role(wh)
+    ranked = ordered_row_number(roles, role_salary_order(), "position")
+    return ranked.select("position", *roles.columns)
+
+
+def role_salary_order() -> list[F.Column]:
+    """Highest average upper salary first, roles without one last; the role
+    key breaks ties."""
+    return [F.desc_nulls_last("avg_salary_max"), F.asc("role_id")]
+
+
+def _top_k(df: DataFrame, order: list, k: int, col: str) -> DataFrame:
+    """The first ``k`` rows of ``df`` in ``order``, numbered 1..k in ``col``.
+
+    Each partition keeps its own first ``k`` before the final sort, so only
+    ``k`` rows per partition are shuffled.
+    """
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn(col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def top_skills(wh: Warehouse, k: int = 10) -> DataFrame:
     """The ``k`` most demanded skills."""
-    return (views.skill_demand(wh).where(F.col("demand_rank") <= k)
+    return (_top_k(views.skill_counts(wh), views.skill_demand_order(), k, "demand_rank")
             .select("demand_rank", "skill_id", "skill_name", "job_count"))
 
 
@@ -76,7 +93,7 @@ def jobs_by_country(wh: Warehouse, k: int = 10) -> DataFrame:
 
 def top_paying_roles(wh: Warehouse, k: int = 10) -> DataFrame:
     """The first ``k`` rows of :func:`roles_by_salary`."""
-    return (roles_by_salary(wh).where(F.col("position") <= k)
+    return (_top_k(views.salary_by_role(wh), role_salary_order(), k, "position")
             .select("position", "role_id", "role_name", "avg_salary_max"))
 
 

@@ -8,8 +8,9 @@ counts every posting, NULL measures included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from hirestar.operators.keys import ordered_row_number
 from hirestar.plans.load import Warehouse
 
 
@@ -52,11 +53,21 @@ def job_with_skills(wh: Warehouse) -> DataFrame:
 
 def skill_demand(wh: Warehouse) -> DataFrame:
     """Skills ranked by bridge rows (a skill listed twice counts twice)."""
+    # One row per skill; the ranking is numbered in parallel when the
+    # skills outgrow one task.
+    ranked = ordered_row_number(skill_counts(wh), skill_demand_order(), "demand_rank")
+    return ranked.select("skill_id", "skill_name", "job_count", "demand_rank")
+
+
+def skill_demand_order() -> list[F.Column]:
+    """Most bridge rows first; the skill key breaks ties."""
+    return [F.desc("job_count"), F.asc("skill_id")]
+
+
+def skill_counts(wh: Warehouse) -> DataFrame:
+    """Bridge rows per named skill: ``skill_id, skill_name, job_count``."""
     counts = wh["job_skill"].groupBy("skill_id").agg(F.count(F.lit(1)).alias("job_count"))
-    # One row per skill: the ranking window sorts the aggregated skills only.
-    rank = F.row_number().over(Window.orderBy(F.desc("job_count"), "skill_id"))
-    return (counts.join(wh["dim_skill"].select("skill_id", "skill_name"), "skill_id")
-            .select("skill_id", "skill_name", "job_count", rank.cast("int").alias("demand_rank")))
+    return counts.join(wh["dim_skill"].select("skill_id", "skill_name"), "skill_id")
 
 
 def _salary_measures() -> list[F.Column]:
