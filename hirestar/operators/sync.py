@@ -17,9 +17,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from hirestar.operators.keys import assign_keys
+from hirestar.operators.keys import assign_keys, per_key_running
 
 
 @dataclass
@@ -53,8 +53,9 @@ def sync_children(current: DataFrame, lists: DataFrame, elements: DataFrame, spe
     stage = stage or (lambda df, name: df)
     p = spec.parent_col
     cols = spec.kept_cols + [c for c in spec.value_cols if c not in spec.kept_cols]
-    ranked = lists.select(p, "seq").withColumn(
-        "_r", F.row_number().over(Window.partitionBy(p).orderBy("seq")))
+    # Each parent's lists numbered in arrival order, split by seq ranges so a
+    # parent with most of the lists is not one task.
+    ranked = per_key_running(lists.select(p, "seq"), [p], "seq", rank_col="_r")
     last_rank = ranked.groupBy(p).agg(F.max("_r").alias("_m"))
     el = (elements.select(p, "seq", "position", *cols)
           .withColumn("_key", spec.key())

@@ -22,7 +22,7 @@ import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hirestar import schemas
 from hirestar.functions import payloads
@@ -30,6 +30,7 @@ from hirestar.functions.dates import date_attributes
 from hirestar.functions.salary import salary_max, salary_min
 from hirestar.functions.skills import has_skill_list, skill_tokens
 from hirestar.functions.text import clean_benefits, norm_key
+from hirestar.operators.keys import per_key_running
 from hirestar.operators.stage import Stager
 from hirestar.operators.sync import ChildSpec, sync_children
 from hirestar.operators.upsert import DimensionSpec, resolve, upsert_dimension
@@ -264,18 +265,19 @@ def _upsert_fact(current: DataFrame, resolved: DataFrame) -> tuple[DataFrame, Da
     ).select(*schemas.FACT_JOB.fieldNames())
 
     before = current.select("job_id", F.col("work_type").alias("_wt_before"))
-    running = Window.partitionBy("job_id").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    events = (resolved.select("job_id", "seq", "job_title", "work_type")
+    # First version and running work type per posting, split by version
+    # ranges so one posting with most of the versions is not one task.
+    versions = per_key_running(resolved.select("job_id", "seq", "job_title", "work_type"),
+                               ["job_id"], "seq", first_col="_first",
+                               fill={"_wt": "work_type"})
+    events = (versions
               .join(current.select("job_id").withColumn("_known", F.lit(True)), "job_id", "left")
               .join(before, "job_id", "left")
-              .withColumn("_first", F.min("seq").over(Window.partitionBy("job_id")))
               .select("seq", "job_id",
                       ((F.col("seq") == F.col("_first")) & F.col("_known").isNull())
                       .alias("is_insert"),
                       "job_title",
-                      F.coalesce(F.last("work_type", ignorenulls=True).over(running),
-                                 F.col("_wt_before")).alias("work_type")))
+                      F.coalesce(F.col("_wt"), F.col("_wt_before")).alias("work_type")))
     return fact, events
 
 

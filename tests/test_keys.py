@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from hirestar.operators.keys import assign_keys, ordered_row_number
+from hirestar.operators.keys import assign_keys, ordered_row_number, per_key_running
 
 
 def _rows():
@@ -39,3 +39,25 @@ def test_assign_keys_matches_row_order(spark):
         out, n = assign_keys(df, ["seq", "id"], "key", offset=100, rows_per_bucket=per_bucket)
         assert n == len(rows)
         assert {r["id"]: r["key"] for r in out.collect()} == want
+
+
+def test_per_key_running_matches_windows(spark):
+    # One hot key with most rows, a null key, and null values to fill over.
+    rows = [(1, s, None if s % 4 else f"w{s}") for s in range(1, 80)]
+    rows += [(2, s, None) for s in range(5, 60, 9)]
+    rows += [(None, s, "x" if s == 30 else None) for s in (10, 30, 50)]
+    rows += [(3, 70, "only")]
+    df = spark.createDataFrame(rows, "k bigint, seq bigint, v string")
+    want = {}
+    for key in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == key), key=lambda r: r[1])
+        last = None
+        for i, r in enumerate(mine, start=1):
+            last = r[2] if r[2] is not None else last
+            want[(key, r[1])] = (i, mine[0][1], last)
+    for per_bucket in (1_000_000, 6):
+        out = per_key_running(df, ["k"], "seq", rank_col="r", first_col="f",
+                              fill={"filled": "v"}, rows_per_bucket=per_bucket)
+        assert out.columns == ["k", "seq", "v", "r", "f", "filled"]
+        got = {(r["k"], r["seq"]): (r["r"], r["f"], r["filled"]) for r in out.collect()}
+        assert got == want, per_bucket
