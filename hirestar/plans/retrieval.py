@@ -75,13 +75,17 @@ def near_duplicate_postings(wh: Warehouse, threshold: float = 0.7, bands: int =
     members = stage(sets.select("job_id", "gid"), "copy-members")
     groups = stage(sets.groupBy("gid").agg(F.first("shingles").alias("shingles")), "copy-groups")
     perms = bands * rows
-    sig = groups.select("gid", F.transform(
-        F.sequence(F.lit(1), F.lit(perms)),
-        lambda i: F.array_min(F.transform("shingles", lambda s: F.xxhash64(s, i)))).alias("sig"))
-    band_keys = stage(sig.select("gid", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket")),
-        "bands")
+    # One row per (group, shingle), the shingle's text hashed once; each
+    # permutation's minimum is a plain aggregate column, so the signature is
+    # generated code with a map-side partial minimum before the shuffle
+    # rather than interpreted nested lambdas over arrays.
+    cells = (groups.select("gid", F.explode("shingles").alias("s"))
+             .select("gid", F.xxhash64("s").alias("h")))
+    sig = cells.groupBy("gid").agg(*[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}")
+                                     for i in range(perms)])
+    band_keys = stage(sig.select("gid", F.posexplode(F.array(*[
+        F.xxhash64(*[F.col(f"m{b * rows + j}") for j in range(rows)]) for b in range(bands)]))
+        .alias("band", "bucket")), "bands")
     cands = (band_keys.alias("a").join(band_keys.alias("b"),
                                        (F.col("a.band") == F.col("b.band"))
                                        & (F.col("a.bucket") == F.col("b.bucket"))
