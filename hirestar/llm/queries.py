@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from hirestar.llm.bytepairs import decode_tokens, encode_texts
+from hirestar.llm.language import learn_prototypes, predict_language
+from hirestar.llm.ledger import scan_versions
+from hirestar.llm.near_duplicates import group_near_duplicates
+from hirestar.llm.packing import pack_along_curve
 from hirestar.llm.passages import remove_repeated_passages
 from hirestar.llm.repeats import remove_repeated_strings
 
@@ -25,3 +30,46 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     a digest of what is left."""
     out = remove_repeated_passages(_read(spark, folder, "documents"), window=35)
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to; the document of
+    the smallest id stays."""
+    out = group_near_duplicates(_read(spark, folder, "documents"), percent=75, shingle=5)
+    return out.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, access keys and other secrets in each document."""
+    findings, _ = scan_versions(_read(spark, folder, "documents"))
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+              .alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"],
+                                                                     s["end"])), ",")
+    return findings.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"),
+                           listed.alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    pieces = pack_along_curve(_read(spark, folder, "documents"), length=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document.  A quarter of the documents, chosen by a
+    checksum of the id, is held out from learning, to measure accuracy."""
+    docs = _read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = predict_language(docs, learn_prototypes(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level token ids of each document, and the text they decode to."""
+    tokens = encode_texts(_read(spark, folder, "documents"))
+    return decode_tokens(tokens, keep=["doc_id", "tokens"]).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
