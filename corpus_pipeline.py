@@ -1,3 +1,77 @@
-"""Cleaning and packing of a text corpus, stage by stage."""
+"""Cleaning and packing of a text corpus, stage by stage.
 
-STAGES = []
+Each stage is a function of the session, the documents that the stage before it
+kept, and the folder of the source tables.  It returns documents with the same
+columns; the last one returns the pieces of training sequences.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from hirestar.llm.language import learn_prototypes, predict_language
+from hirestar.llm.ledger import redact, scan_versions
+from hirestar.llm.near_duplicates import group_near_duplicates
+from hirestar.llm.packing import pack_along_curve
+from hirestar.llm.passages import remove_repeated_passages
+from hirestar.operators.stage import Stager
+
+#: Texts of fewer characters are too short to judge how clear their language is.
+JUDGED_CHARS = 200
+LEAST_SCORE = 0.35
+
+
+def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Set each document's language.  Documents without letters go, and those of
+    some length that resemble no language, such as one word over and over."""
+    found = predict_language(docs, learn_prototypes(docs))
+    clear = (F.col("lang_pred") != "und") & ((F.length("text") < JUDGED_CHARS)
+                                             | (F.col("score") >= LEAST_SCORE))
+    return (docs.join(found, "doc_id").where(clear).withColumn("lang", F.col("lang_pred"))
+            .select(*docs.columns))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document of the smallest id in each group of near copies."""
+    groups = group_near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 35 words that recur; documents that consist of them go."""
+    cut = (remove_repeated_passages(docs, window=35, one_space=False)
+           .where("n_removed < n_words").select("doc_id", F.col("kept").alias("text")))
+    return (docs.drop("text").join(cut, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+            .select(*docs.columns))
+
+
+def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace passwords, keys and other secrets by a mark."""
+    findings, _ = scan_versions(docs)
+    return (docs.join(findings.where(F.size("spans") > 0), "doc_id", "left")
+            .withColumn("text", F.when(F.col("spans").isNotNull(), redact(F.col("text"), F.col("spans")))
+                        .otherwise(F.col("text")))
+            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenize the documents and pack them into sequences of 2048 tokens."""
+    return pack_along_curve(docs, length=2048)
+
+
+STAGES = [
+    ("language", identify_language),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", drop_repeated_passages),
+    ("secrets", remove_secrets),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``, writing each result before the next."""
+    stage = Stager(spark)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, function in STAGES:
+        docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

@@ -117,3 +117,18 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None,
         F.coalesce("spans", F.array().cast(
             _SPANS)).alias("spans"))
     return findings, known
+
+
+def redact(text: Column, spans: Column, mark: str = "[removed]") -> Column:
+    """``text`` with each finding replaced by ``mark``; overlapping ones count as one."""
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("done"))
+
+    def replace(state: Column, span: Column) -> Column:
+        between = F.substring(text, (state["at"] + 1).cast("int"),
+                              (span["start"] - state["at"]).cast("int"))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(span["start"] < state["at"], state["done"])
+                        .otherwise(F.concat(state["done"], between, F.lit(mark))).alias("done"))
+
+    return F.aggregate(spans, start, replace, lambda state: F.concat(
+        state["done"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text))))

@@ -10,6 +10,7 @@ from hirestar.llm.ledger import scan_versions
 from hirestar.llm.near_duplicates import group_near_duplicates
 from hirestar.llm.packing import pack_along_curve
 from hirestar.llm.passages import remove_repeated_passages
+from hirestar.llm.projections import nearest_by_projection
 from hirestar.llm.repeats import remove_repeated_strings
 
 
@@ -73,3 +74,9 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth id."""
+    vectors = _read(spark, folder, "embeddings")
+    return nearest_by_projection(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
