@@ -10,6 +10,7 @@ not one for each document, and no bucket ever holds text.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from hirestar.llm.hashing import U64, mix
 from hirestar.operators.stage import Stager
 
 CHUNK_BYTES = 4 << 20
+_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
 class Chunk:
@@ -35,7 +37,12 @@ class Chunk:
 
 def small_batches(df: DataFrame, rows: int = 1000) -> DataFrame:
     """Have Python workers get rows in batches that fit their memory even where
-    texts are long; a smaller setting of the session stays."""
+    texts are long; a smaller setting of the session stays.  Workers on this
+    machine also learn where this package lies."""
+    environment = df.sparkSession.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if _ROOT not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, _ROOT]))
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     conf = df.sparkSession.conf
     if not 0 < int(conf.get(key, "10000")) <= rows:

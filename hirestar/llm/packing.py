@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,38 +49,56 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 
 
 class _Words(dict):
-    """Token ids of words as packed numbers, computed on first use."""
+    """Token ids of words as packed numbers, computed on first use.
+
+    Most new words are known ones with a comma or capital letters, or plain
+    words.  Where the tokenizer treats those as one would think, which is tried
+    out first, they don't go through all its steps.
+    """
 
     def __init__(self, path: str, kind: str):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.tokenizer, self.kind, self.pieces = Tokenizer.from_file(path), kind, {}
+        self.tokenizer, self.kind = Tokenizer.from_file(path), kind
+        self.plain = self._pieces("word") == ["word"]
+        self.folds = self._pieces("WoRD") == self._pieces("word")
+        self.splits = all(self._pieces(f"word{mark}") == ["word", mark] for mark in ",.")
+
+    def _pieces(self, text: str) -> list[str]:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def __missing__(self, word: bytes) -> bytes:
-        text, own = word.decode("utf-8", "replace"), self.tokenizer
-        if own.normalizer:
-            text = own.normalizer.normalize_str(text)
-        parts = []
-        for piece, _ in own.pre_tokenizer.pre_tokenize_str(text):
-            if piece not in self.pieces:
-                self.pieces[piece] = np.array([t.id for t in own.model.tokenize(piece)],
-                                              self.kind).tobytes()
-            parts.append(self.pieces[piece])
-        self[word] = b"".join(parts)
-        return self[word]
-
-    def forget(self, most: int = 300_000) -> None:
+        start = word[:-1]
+        if self.splits and word[-1:] in (b",", b".") and start.isalpha():
+            return self[start] + self[word[-1:]]
+        if self.folds and word.isalpha() and not word.islower():
+            return self[word.lower()]
+        text = word.decode("utf-8", "replace")
+        pieces = [text] if self.plain and word.isalpha() else self._pieces(text)
+        self[word] = ids = np.array([t.id for piece in pieces
+                                     for t in self.tokenizer.model.tokenize(piece)],
+                                    self.kind).tobytes()
+        return ids
+
+    def forget(self, most: int = 1_000_000) -> None:
         """Start anew when too many words are kept."""
         if len(self) > most:
             self.clear()
-            self.pieces.clear()
+
+
+@lru_cache(maxsize=1)
+def _words(path: str, kind: str) -> _Words:
+    """The words that this worker process has met, in whichever task."""
+    return _Words(path, kind)
 
 
 def _tokens(docs: DataFrame, tokenizer: str, end_id: int, kind: str, size: int) -> DataFrame:
     """``id, n, tokens, curve`` of each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(tokenizer, kind)
+        words = _words(tokenizer, kind)
         random = np.random.default_rng(5)
         directions = random.standard_normal((size, DIMENSIONS)).astype(np.float32)
         end = np.array([end_id], kind).tobytes()

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from hirestar.llm.chunks import small_batches
 from hirestar.operators.stage import Stager
 
 PROJECTED = 8
@@ -158,7 +159,7 @@ def nearest_by_projection(vectors: DataFrame, queries: DataFrame, k: int = 20, s
                                 & (F.abs(x) < float("inf")))
                        & F.exists("vector", lambda x: x != 0)))
 
-    every, asked = valid(vectors), valid(queries)
+    every, asked = valid(small_batches(vectors, 10_000)), valid(queries)
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     sizes = (every.groupBy(F.size("vector").alias("width"))
              .agg(F.count("id").alias("n"), F.max(F.sqrt(squares)).alias("longest"))
