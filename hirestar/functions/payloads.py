@@ -8,18 +8,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-PHRASE_ELEMENT = "array<struct<phrase:string,source:string>>"
+PHRASE_ELEMENT = "struct<phrase:string,source:string>"
 # Confidence is read as text so that numbers and numeric strings both parse.
-ENTITY_ELEMENT = "array<struct<entity:string,type:string,confidence:string>>"
+ENTITY_ELEMENT = "struct<entity:string,type:string,confidence:string>"
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def is_valid(payload: Column | str) -> Column:
+    """True for exactly one JSON value, strictly read; NULL counts as not valid.
+
+    As the only element of an array, text after the value makes it invalid too.
+    """
+    alone = F.concat(F.lit("["), _c(payload), F.lit("]"))
+    return F.coalesce(F.try_parse_json(alone).isNotNull() & (F.json_array_length(alone) == 1),
+                      F.lit(False))
+
+
 def is_array(payload: Column | str) -> Column:
     """True when the payload is a well-formed JSON array."""
-    return F.json_array_length(_c(payload)).isNotNull()
+    return is_valid(payload) & F.regexp_like(_c(payload), F.lit(r"^\s*\["))
 
 
 def is_json_null(payload: Column | str) -> Column:
@@ -29,20 +39,23 @@ def is_json_null(payload: Column | str) -> Column:
 def is_invalid(payload: Column | str) -> Column:
     """True for non-NULL text that is not valid JSON."""
     p = _c(payload)
-    valid = is_array(p) | is_json_null(p) | F.get_json_object(p, "$").isNotNull()
-    return p.isNotNull() & ~valid
+    return p.isNotNull() & ~is_valid(p)
+
+
+def _elements(payload: Column, element: str) -> Column:
+    """One struct per element, with NULL fields for elements that aren't objects."""
+    texts = F.from_json(payload, "array<string>")
+    return F.when(is_array(payload), F.transform(texts, lambda t: F.from_json(t, element)))
 
 
 def parse_phrases(payload: Column | str) -> Column:
     """Array of (phrase, source) structs for valid arrays, else NULL."""
-    p = _c(payload)
-    return F.when(is_array(p), F.from_json(p, PHRASE_ELEMENT))
+    return _elements(_c(payload), PHRASE_ELEMENT)
 
 
 def parse_entities(payload: Column | str) -> Column:
     """Array of (entity, type, confidence text) structs for valid arrays, else NULL."""
-    p = _c(payload)
-    return F.when(is_array(p), F.from_json(p, ENTITY_ELEMENT))
+    return _elements(_c(payload), ENTITY_ELEMENT)
 
 
 def confidence_value(text: Column) -> Column:

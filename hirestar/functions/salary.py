@@ -13,7 +13,7 @@ from pyspark.sql import Column, functions as F
 
 from hirestar.schemas import SALARY
 
-_NUMERAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_NUMERAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _side(text: Column) -> Column:

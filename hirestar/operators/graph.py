@@ -42,8 +42,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, stage=None,
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"components have not converged in {max_rounds} rounds")
 
 
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
@@ -94,4 +94,6 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         scores = current
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"scores have not converged in {max_rounds} steps")
     return scores.unionByName(isolated.select("node", F.lit(s0).alias("score")))

@@ -1,8 +1,7 @@
 """Offline text analysis: tone, key phrases and named entities.
 
-* Tone: words are matched against a lexicon of weighted tone words.  A small
-  lexicon (size-checked) becomes a map literal evaluated inside the scan's
-  projection; a large one is joined after exploding words.
+* Tone: words are matched against a lexicon of weighted tone words
+  by a join after exploding words.
 * Key phrases: rapid automatic keyword extraction (Rose et al., 2010) with
   explode, per-document aggregation and a per-document top-k window.
 * Entities: e-mail, web address and IPv4 patterns, then a gazetteer scanned
@@ -49,30 +48,13 @@ def text_sentiment(docs: DataFrame, lexicon: DataFrame, text_col: str = "text",
     and N sum the weights of positive and negative word occurrences.
     """
     docs = docs.where(F.length(text_col) > 0)
-    rows = _checked_rows(lexicon.select(F.lower("term").alias("term"), "polarity", "weight"))
-    if rows is not None:
-        signed = {}
-        for r in rows:
-            signed[r["term"]] = float(r["weight"]) * (1.0 if r["polarity"] == "positive" else -1.0)
-        pos = F.create_map(*[x for t, w in signed.items() if w > 0 for x in (F.lit(t), F.lit(w))]) \
-            if any(w > 0 for w in signed.values()) else None
-        neg = F.create_map(*[x for t, w in signed.items() if w < 0 for x in (F.lit(t), F.lit(-w))]) \
-            if any(w < 0 for w in signed.values()) else None
-
-        def total(m):
-            if m is None:
-                return F.lit(0.0)
-            return F.aggregate(_words(text_col, WORD), F.lit(0.0),
-                               lambda acc, w: acc + F.coalesce(F.try_element_at(m, w), F.lit(0.0)))
-        scored = docs.select(*id_cols, total(pos).alias("_p"), total(neg).alias("_n"))
-    else:
-        words = docs.select(*id_cols, F.explode(_words(text_col, WORD)).alias("term"))
-        lex = lexicon.select(F.lower("term").alias("term"), "polarity", "weight")
-        scored = (words.join(lex, "term")
-                  .groupBy(*id_cols).agg(
-                      F.sum(F.when(F.col("polarity") == "positive", F.col("weight"))).alias("_p"),
-                      F.sum(F.when(F.col("polarity") == "negative", F.col("weight"))).alias("_n")))
-        scored = docs.select(*id_cols).join(scored, list(id_cols), "left").fillna(0.0, ["_p", "_n"])
+    words = docs.select(*id_cols, F.explode(_words(text_col, WORD)).alias("term"))
+    lex = lexicon.select(F.lower("term").alias("term"), "polarity", "weight")
+    scored = (words.join(lex, "term")
+              .groupBy(*id_cols).agg(
+                  F.sum(F.when(F.col("polarity") == "positive", F.col("weight"))).alias("_p"),
+                  F.sum(F.when(F.col("polarity") == "negative", F.col("weight"))).alias("_n")))
+    scored = docs.select(*id_cols).join(scored, list(id_cols), "left").fillna(0.0, ["_p", "_n"])
     denom = F.col("_p") + F.col("_n") + F.lit(1.0)
     shares = scored.select(*id_cols, (F.col("_p") / denom).alias("positive"),
                            (F.lit(1.0) / denom).alias("neutral"),
@@ -107,9 +89,7 @@ def key_phrases(docs: DataFrame, stopwords: DataFrame, k: int = 10, text_col: st
     words = chunks.select(*ids, "_c", F.posexplode(F.regexp_extract_all("chunk", F.lit(TERM), 0))
                           .alias("_w", "word"))
     stop = stopwords.select(F.lower("word").alias("word")).distinct().withColumn("_stop", F.lit(True))
-    # The stop-word list is broadcast only after its size is checked.
-    words = words.join(F.broadcast(stop) if _checked_rows(stop) is not None else stop,
-                       "word", "left")
+    words = words.join(stop, "word", "left")
     # A phrase is numbered by the stop words before it within its chunk.
     order = Window.partitionBy(*ids, "_c").orderBy("_w")
     words = (words.withColumn("_ph", F.sum(F.when(F.col("_stop"), 1).otherwise(0)).over(order))
@@ -127,7 +107,9 @@ def key_phrases(docs: DataFrame, stopwords: DataFrame, k: int = 10, text_col: st
               .withColumn("_ws", F.sum("_len").over(per_doc_word)
                           / F.count(F.lit(1)).over(per_doc_word))
               .select(*ids, "phrase", "_i", "word", "_ws").distinct()
-              .groupBy(*ids, "phrase").agg(F.sum("_ws").alias("score")))
+              .groupBy(*ids, "phrase")
+              # Sums in another order differ in the last digits, which would decide ties.
+              .agg(F.round(F.sum("_ws"), 9).alias("score")))
     rank = F.row_number().over(Window.partitionBy(*ids).orderBy(F.desc("score"), "phrase"))
     return (scored.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
             .select(*ids, "rank", "phrase", "score"))

@@ -20,7 +20,7 @@ def apply_deletes(spark: SparkSession, wh: Warehouse, requests: DataFrame,
     """Returns the warehouse without the requested postings and one report row
     per distinct requested id: whether it existed and how many child rows
     each table lost."""
-    changed_at = changed_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    changed_at = changed_at or _dt.datetime.now(_dt.timezone.utc)
     stage = stage or (lambda df, name: df)
     ids = stage(requests.where(F.col("job_id").isNotNull()).select("job_id").distinct(),
                 "delete-ids")

@@ -17,7 +17,7 @@ from hirestar.sources.feeds import Feeds
 from hirestar.sources.sample import sample_exact
 
 # Version cut used to show what changed between two loads of the feed.
-CHANGE_CUTOFF = _dt.datetime(2024, 7, 1)
+CHANGE_CUTOFF = _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)
 
 
 def _wh(spark: SparkSession, base: str):
@@ -221,7 +221,7 @@ def audit_history(spark, base, table_name: str = "Company_Dimension_Table",
                   start: _dt.datetime | None = None, end: _dt.datetime | None = None):
     wh = _wh(spark, base)
     if start is None or end is None:
-        stamp = wh["audit_log"].agg(F.min("changed_at")).first()[0] or _dt.datetime.utcnow()
+        stamp = wh["audit_log"].agg(F.min("changed_at")).first()[0] or _dt.datetime.now(_dt.timezone.utc)
         start, end = reports.audit_window(stamp)
     return lookups.audit_history(wh, table_name, start, end)
 
@@ -558,11 +558,16 @@ def predict_salary(spark, base, model_path: str | None = None):
     return run(spark, _wh(spark, base), model_path or scratch_path(spark, "salary-model"))
 
 
-def similar_postings(spark, base, question: str = "python sql data engineer remote",
-                     k: int = 10):
+def similar_postings(spark, base, question: str | None = None, k: int = 10):
+    """Without a question, look for postings like the first described one."""
     from hirestar.plans.retrieval import similar_postings as run
 
-    return run(spark, _wh(spark, base), Feeds(spark, base).stopwords, question, k)
+    wh = _wh(spark, base)
+    if question is None:
+        first = wh["fact_job"].where(F.length("job_description") > 0).agg(
+            F.min_by(F.substring("job_description", 1, 200), "job_id")).first()[0]
+        question = first or ""
+    return run(spark, wh, Feeds(spark, base).stopwords, question, k)
 
 
 def near_duplicate_postings(spark, base, threshold: float = 0.7):

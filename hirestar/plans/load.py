@@ -137,7 +137,7 @@ def apply_batch(spark: SparkSession, state: Warehouse, postings: DataFrame,
     tables may hold replies for other versions too.  Intermediate results are
     written under the session's checkpoint folder (see :class:`Stager`).
     """
-    changed_at = changed_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    changed_at = changed_at or _dt.datetime.now(_dt.timezone.utc)
     stage = stage or Stager(spark)
     counters = dict(state.counters)
     accepted, rejected = _accepted_versions(postings, sentiment_results, phrase_results,

@@ -87,26 +87,18 @@ def salary_features(wh: Warehouse) -> DataFrame:
         F.coalesce(F.get(years, 1).cast("double"), F.lit(-1.0)).alias("exp_max")))
 
 
-def predict_salary(spark: SparkSession, wh: Warehouse, model_path: str,
-                   outlier_factor: float = 20.0) -> DataFrame:
+def predict_salary(spark: SparkSession, wh: Warehouse, model_path: str) -> DataFrame:
     """Gradient-boosted trees on role, title words, country, work type,
     experience and skills.
 
-    Salaries stated in raw units are read 1000 times too high by the parsing
-    rule; they are rare and unrelated to the features.  The trees therefore
-    learn the typical salary from training rows within ``outlier_factor``
-    times the training median, and predictions are scaled by the factor that
-    makes the training mean exact (the least-squares choice for the full
-    target).  Saves the model and hold-out RMSEs (overall, and over
-    plausible salaries against the typical prediction) with training-mean
-    baselines under ``model_path``.
+    The trees learn the logarithm of the salary from all training rows, so that
+    salaries which the parsing rule reads 1000 times too high weigh little and
+    predictions stay near the typical one.  Saves the model and its hold-out error,
+    with that of the training mean, under ``model_path``.
     """
-    data = salary_features(wh).where(F.col("actual").isNotNull())
+    data = salary_features(wh).where(F.col("actual") > 0).withColumn("log", F.log("actual"))
     train = data.where(~holdout())
     test = data.where(holdout())
-    median = train.agg(F.percentile_approx("actual", 0.5, 10_000)).first()[0]
-    bound = float(median) * outlier_factor
-    plausible = F.col("actual") <= F.lit(bound)
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=["role", "country_f", "work_type_f"],
                       outputCols=["role_i", "country_i", "work_i"], handleInvalid="keep"),
@@ -116,28 +108,20 @@ def predict_salary(spark: SparkSession, wh: Warehouse, model_path: str,
         HashingTF(inputCol="skills", outputCol="skills_v", numFeatures=1024),
         VectorAssembler(inputCols=["role_v", "country_v", "work_v", "title_v", "skills_v",
                                    "exp_min", "exp_max"], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="actual", maxIter=40, maxDepth=4,
+        GBTRegressor(featuresCol="features", labelCol="log", maxIter=40, maxDepth=4,
                      stepSize=0.1, seed=7),
     ])
-    model = pipeline.fit(train.where(plausible))
-    fitted = model.transform(train).agg(F.avg("actual").alias("y"),
-                                        F.avg("prediction").alias("p")).first()
-    scale = fitted["y"] / fitted["p"]
-    out = model.transform(test).select(
-        "job_id", "actual", (F.col("prediction") * F.lit(scale)).alias("predicted"),
-        F.col("prediction").alias("_typical"))
-    plaus_mean = train.where(plausible).agg(F.avg("actual")).first()[0]
-    err = out.agg(
-        F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("actual"), 2))).alias("rmse"),
-        F.sqrt(F.avg(F.pow(F.lit(fitted["y"]) - F.col("actual"), 2))).alias("base"),
-        F.sqrt(F.avg(F.when(plausible, F.pow(F.col("_typical") - F.col("actual"), 2))))
-        .alias("rmse_p"),
-        F.sqrt(F.avg(F.when(plausible, F.pow(F.lit(plaus_mean) - F.col("actual"), 2))))
-        .alias("base_p"),
-    ).first()
+    model = pipeline.fit(train)
+    out = model.transform(test).select("job_id", "actual", F.exp("prediction").alias("predicted"))
+    mean, log_mean = train.agg(F.avg("actual"), F.avg("log")).first()
+
+    def error(guess, actual):
+        return F.sqrt(F.avg(F.pow(guess - actual, 2)))
+
+    actual, predicted = F.col("actual"), F.col("predicted")
+    err = out.agg(error(predicted, actual), error(F.lit(mean), actual),
+                  error(F.log(predicted), F.log(actual)), error(F.lit(log_mean), F.log(actual))).first()
     model.write().save(f"{model_path}/model")
-    _save_metrics(spark, model_path, {
-        "holdout_rmse": err["rmse"], "mean_rmse": err["base"], "scale": scale,
-        "plausible_bound": bound, "plausible_holdout_rmse": err["rmse_p"],
-        "plausible_mean_rmse": err["base_p"]})
-    return out.drop("_typical")
+    _save_metrics(spark, model_path, dict(zip(
+        ("holdout_rmse", "mean_rmse", "holdout_log_rmse", "mean_log_rmse"), err)))
+    return out

@@ -166,5 +166,6 @@ def preview_enrichment(sentiment_results: DataFrame, phrase_results: DataFrame,
 
 def audit_window(changed_at: _dt.datetime) -> tuple[_dt.datetime, _dt.datetime]:
     """The UTC day holding ``changed_at`` as a half-open range."""
-    start = _dt.datetime(changed_at.year, changed_at.month, changed_at.day)
+    day = changed_at.astimezone(_dt.timezone.utc)  # Spark returns local times without a zone
+    start = _dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc)
     return start, start + _dt.timedelta(days=1)

@@ -38,7 +38,7 @@ def write_fact_clustered(fact: DataFrame, dim_date: DataFrame, path: str,
 def write_audit_partitioned(audit: DataFrame, path: str) -> None:
     """Write the change log partitioned by the UTC date of ``changed_at``."""
     (audit.withColumn("change_date", F.to_date("changed_at"))
-     .repartition("change_date").sortWithinPartitions("log_id")
+     .repartitionByRange(F.col("change_date"), F.col("log_id")).sortWithinPartitions("log_id")
      .write.mode("errorifexists").partitionBy("change_date").parquet(path))
 
 
