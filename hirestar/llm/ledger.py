@@ -102,8 +102,11 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None,
         pairs = wanted.select("id", "blob", F.inline(F.array(*current)))
         missing = pairs.join(ledger, ["blob", "kind", "version"], "left_anti")
         wanted = missing.select("id", "blob").distinct()
-    unseen = (versions.select(F.col(id_col).alias("id"), text.alias("text"))
-              .join(wanted, "id").select("blob", "text"))
+    # An id may be null or repeat; with the blob it still names the right text.
+    held = versions.select(F.col(id_col).alias("held"), F.sha2(text, 256).alias("blob"),
+                           text.alias("text")).alias("held")
+    unseen = (held.join(wanted.alias("wanted"), F.col("held.held").eqNullSafe(F.col("wanted.id"))
+                        & (F.col("held.blob") == F.col("wanted.blob"))).select("held.blob", "text"))
     fresh = scan_blobs(unseen, rules)
     if ledger is not None:
         fresh = fresh.join(ledger, ["blob", "kind", "version"], "left_anti")
@@ -111,7 +114,8 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None,
     known = fresh if ledger is None else ledger.select(*fresh.columns).unionByName(fresh)
     kinds = F.create_map(*[F.lit(x) for r in rules for x in (r.kind, r.version)])
     by_blob = (known.where((F.size("findings") > 0) & (kinds[F.col("kind")] == F.col("version")))
-               .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("findings"))).alias("spans")))
+               .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(
+                   F.collect_list("findings")))).alias("spans")))
     findings = paths.join(by_blob, "blob", "left").select(
         F.col("id").alias(id_col), "blob",
         F.coalesce("spans", F.array().cast(

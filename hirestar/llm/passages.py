@@ -82,6 +82,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, first: int = 16,
         own = _Windows(chunk, window)
         again = own.whole & H.contains(unpacked(row["found"]), own.level(window)[1])
         gone = H.covered(np.flatnonzero(again), window, len(own.starts))
+        last = b" " if one_space else b"\n"  # stands after the last word of a document
         text, keep = chunk.text, np.zeros(len(chunk.text) + 1, np.int8)
         stay = np.flatnonzero(~gone)
         if one_space:
@@ -96,10 +97,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, first: int = 16,
         np.add.at(keep, stop, -1)
         keep = np.cumsum(keep[:-1], dtype=np.int8) > 0
         removed = np.concatenate(([0], np.cumsum(gone)))[own.docs]
+        removed = np.diff(removed)
+        if not one_space:  # untouched texts also keep white space before their first word
+            for i in np.flatnonzero(removed == 0):
+                keep[chunk.starts[i]:chunk.ends[i] + 1] = True
         kept = [text[a:b][keep[a:b]].tobytes() for a, b in zip(chunk.starts, chunk.ends + 1)]
-        yield {"id": chunk.ids, "n_words": np.diff(own.docs).tolist(),
-               "n_removed": np.diff(removed).tolist(),
-               "kept": [k[:-1] if k and k[-1] in b" \n" else k for k in kept]}
+        yield {"id": chunk.ids, "n_words": np.diff(own.docs).tolist(), "n_removed": removed.tolist(),
+               "kept": [k[:-1] if k[-1:] == last else k for k in kept]}
 
     kind = docs.schema[id_col].dataType.simpleString()
     out = map_chunks(chunks.join(found, "chunk", "left"), cut,

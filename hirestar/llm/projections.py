@@ -157,7 +157,7 @@ def nearest_by_projection(vectors: DataFrame, queries: DataFrame, k: int = 20, s
                           F.col(vector_col).cast("array<double>").alias("vector"))
                 .where(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x)
                                 & (F.abs(x) < float("inf")))
-                       & F.exists("vector", lambda x: x != 0)))
+                       & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull()))
 
     every, asked = valid(small_batches(vectors, 10_000)), valid(queries)
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
