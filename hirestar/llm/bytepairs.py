@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -124,17 +125,23 @@ class _Pieces(dict):
         return packed
 
 
+@lru_cache(maxsize=1)
+def _pieces(path: str) -> _Pieces:
+    """The pieces that this worker process has met, in whichever task."""
+    return _Pieces(load_ranks(path))
+
+
 def _path(ranks: str | None) -> str:
     return ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def encode_texts(docs: DataFrame, ranks: str | None = None, pattern: str = PATTERN,
-                 id_col: str = "doc_id", text_col: str = "text", most_kept: int = 300_000) -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", most_kept: int = 800_000) -> DataFrame:
     """Encode whole texts: the id and ``tokens``, an array of token ids.
 
     ``ranks`` is a rank file, by default ``byte_bpe_50k.tiktoken`` in the folder
     TOKENIZER_DIR.  Special tokens have no meaning.  A null or empty text has no
-    tokens.  Each task remembers up to ``most_kept`` different pieces, which
+    tokens.  Each worker remembers up to ``most_kept`` different pieces, which
     saves time and changes no result.  Other columns are ignored.
     """
     path = _path(ranks)
@@ -142,7 +149,7 @@ def encode_texts(docs: DataFrame, ranks: str | None = None, pattern: str = PATTE
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
-        split, pieces = regex.compile(pattern), _Pieces(load_ranks(path))
+        split, pieces = regex.compile(pattern), _pieces(path)
         for batch in batches:
             for at in range(0, batch.num_rows, 250):
                 some = batch.slice(at, 250)
