@@ -6,11 +6,12 @@ that agree on a whole band of minima share a bucket.  Pairs from a bucket are
 first compared by their minima and then confirmed on their full sets, and the
 confirmed links are joined into components.
 
-A bucket never yields all its pairs.  Its first members are compared with the
-others, the links join them, and only members of different components are
-compared further, in rounds with ever more first members, until every bucket is
-one component or used up.  So large groups of near copies cost about one
-comparison for each member and bucket, and no pair is left out.
+A bucket never yields all its pairs.  Its most central member, the one that meets
+most others in all its buckets, is compared with the rest, which joins most of a
+group of near copies at one comparison for each member.  Members that stay
+outside their bucket's largest component are then matched by their rarest
+shingles: two sets that are similar enough must share one of these, so no link is
+lost, and what a whole group has in common brings no pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from hirestar.llm import hashing as H
 from hirestar.llm.chunks import small_batches
@@ -28,6 +29,7 @@ from hirestar.operators.stage import Stager
 
 ROWS, BANDS = 4, 32
 _BLOCK = 1 << 15
+_STEP = 1.03  # set sizes of one class differ by less than this factor
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -136,6 +138,59 @@ def _confirmed(percent: int):
     return run
 
 
+def _numbers(sets: DataFrame) -> DataFrame:
+    """``id, n, shingle``: one row for each member of each set."""
+    def run(batches):
+        for batch in batches:
+            values = [np.frombuffer(s.as_py(), np.int64) for s in batch.column("shingles")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(values, pa.list_(pa.int64()))], ["id", "shingles"])
+    return (sets.select("id", "shingles").mapInArrow(run, "id long, shingles array<long>")
+            .select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+
+
+def _size_class(n: Column) -> Column:
+    return F.floor(F.log(n.cast("double")) / F.log(F.lit(_STEP)))
+
+
+def _rare_matches(nodes: DataFrame, sets: DataFrame, percent: int, stage: Stager) -> DataFrame:
+    """Pairs ``a, b`` of different components that can be similar enough, at least
+    one of them an outsider.
+
+    ``nodes`` has ``id, component, outside``.  Sets of sizes m <= n are similar
+    enough if they share k = percent * (m + n) / (100 + percent) shingles.  With
+    all sets in one order, rarest shingles first, they then share one among the
+    first m - k + 1 of the smaller and the first n - k + 1 of the larger set.
+    """
+    def first(n: Column, least: Column) -> Column:
+        return n - F.ceil((n + least) * percent / F.lit(100 + percent)) + 1
+
+    numbers = _numbers(sets.join(nodes.select("id"), "id"))
+    common = numbers.groupBy("shingle").agg(F.count("id").alias("owners")).where("owners > 1")
+    ordered = (numbers.join(common, "shingle").groupBy("id", "n")
+               .agg(F.array_sort(F.collect_list(F.struct("owners", "shingle"))).alias("ordered"))
+               .join(nodes, "id"))
+    placed = stage(ordered.select("id", "n", "component", "outside",
+                                  (F.col("n") - F.size("ordered")).alias("unique"),
+                                  F.posexplode("ordered").alias("place", "item"))
+                   .select("id", "n", "component", "outside", F.col("item.shingle").alias("shingle"),
+                           (F.col("unique") + F.col("place")).alias("place")), "rare")
+    n, least = F.col("n"), F.ceil(F.col("n") * percent / F.lit(100))
+    smaller = placed.where(F.col("place") < first(n, n)).withColumn("class", _size_class(n))
+    edge = F.greatest(least, F.floor(F.pow(F.lit(_STEP), F.col("class")) * (1 - 1e-9)))
+    larger = (placed.where(F.col("place") < first(n, least))
+              .withColumn("class", F.explode(F.sequence(_size_class(least), _size_class(n))))
+              .where(F.col("place") < first(n, edge)))
+    pairs = None
+    for few, many in ((smaller, larger), (larger, smaller)):
+        found = (few.where("outside").select("shingle", "class", F.col("id").alias("x"),
+                                             F.col("component").alias("other"))
+                 .join(many, ["shingle", "class"]).where("component <> other")
+                 .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")))
+        pairs = found if pairs is None else pairs.union(found)
+    return pairs.distinct()
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Join documents whose shingle sets share ``percent`` of their union.
@@ -155,44 +210,41 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5,
     distinct = every.join(classes.select(F.col("first").alias("id")), "id")
     placed = distinct.select("id", F.explode("bands").alias("bucket"))
     shared = (placed.groupBy("bucket").agg(F.count("id").alias("members")).where("members > 1"))
-    members = stage(placed.join(shared.select("bucket"), "bucket"), "members")
-    near = members.select("id").distinct()
-    sketches = stage(distinct.join(near, "id").select("id", "n", "sketch"), "sketches")
+    members = stage(placed.join(shared, "bucket"), "members")
+    near = members.groupBy("id").agg(F.sum("members").alias("met"))
+    sketches = stage(distinct.join(near, "id").select("id", "n", "sketch", "met"), "sketches")
     sets = stage(_sets(texts.join(near, "id"), shingle), "sets")
 
-    links, open_, firsts, known = None, members.withColumn("component", F.col("id")), 1, None
-    while True:
-        order = Window.partitionBy("bucket").orderBy("id")
-        ranked = open_.withColumn("place", F.row_number().over(order)).where(F.col("place") <= firsts)
-        leaders = stage(ranked, "leaders")
-        pairs = (open_.join(leaders.select("bucket", F.col("id").alias("leader"),
-                                           F.col("component").alias("other")), "bucket")
-                 .where("component <> other")
-                 .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-                 .distinct())
+    def confirm(pairs: DataFrame) -> DataFrame:
         for side in "ab":
             pairs = pairs.join(sketches.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"),
                                                F.col("sketch").alias(f"sketch_{side}")), side)
-        likely = (pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-                  .select("a", "b", "sketch_a", "sketch_b")
-                  .mapInArrow(_likely(percent), "a long, b long"))
-        likely = stage(likely, "likely")
+        likely = stage(pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+                       .select("a", "b", "sketch_a", "sketch_b")
+                       .mapInArrow(_likely(percent), "a long, b long"), "likely")
         for side in "ab":
             likely = likely.join(sets.select(F.col("id").alias(side),
                                              F.col("shingles").alias(f"set_{side}")), side)
-        found = stage(likely.mapInArrow(_confirmed(percent), "a long, b long"), "links")
-        links = found if links is None else links.union(found)
-        known = star_components(links, stage)
-        rest = (open_.select("bucket", "id")
-                .join(leaders.select("bucket", "id"), ["bucket", "id"], "left_anti")
-                .join(known.withColumnRenamed("node", "id"), "id", "left")
-                .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-        mixed = (rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                 .where("x < y").select("bucket"))
-        open_ = stage(rest.join(mixed, "bucket"), "open")
-        if open_.isEmpty():
-            break
-        firsts *= 16
+        return stage(likely.mapInArrow(_confirmed(percent), "a long, b long"), "links")
+
+    centres = (members.join(sketches.select("id", "met"), "id").groupBy("bucket")
+               .agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("centre")))
+    others = stage(members.join(centres, "bucket").where("id <> centre")
+                   .select("bucket", "id", "centre"), "others")
+    known = star_components(confirm(others.select(F.least("id", "centre").alias("a"),
+                                                  F.greatest("id", "centre").alias("b")).distinct()), stage)
+
+    others = (others.join(known.withColumnRenamed("node", "id"), "id", "left")
+              .select("bucket", "id", F.coalesce("component", "id").alias("component")))
+    largest = (others.groupBy("bucket", "component").agg(F.count("id").alias("size")).groupBy("bucket")
+               .agg(F.count("size").alias("parts"), F.max_by("component", F.struct("size", "component"))
+                    .alias("largest")).where("parts > 1"))
+    nodes = stage(others.join(largest, "bucket").groupBy("id", "component")
+                  .agg(F.max(F.col("component") != F.col("largest")).alias("outside")), "open")
+    if not nodes.isEmpty():
+        late = confirm(_rare_matches(nodes, sets, percent, stage))
+        if not late.isEmpty():
+            known = star_components(known.toDF("a", "b").union(late), stage)
 
     grouped = classes.join(known.withColumnRenamed("node", "first"), "first", "left").select(
         "n", "low", "high", F.coalesce("component", "first").alias("component"))

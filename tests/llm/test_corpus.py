@@ -79,23 +79,49 @@ def test_strings_match_brute_force(docs, nothing):
     assert remove_repeated_strings(nothing).count() == 0
 
 
-def test_near_duplicates_match_brute_force(docs, nothing):
+def near_groups(found: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Set size and smallest linked id of each text, from all pairs."""
     sets = {}
-    for i, t in texts().items():
+    for i, t in found.items():
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets[i] = {tuple(w[k:k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set())
-    first = {i: i for i in sets}
-    for _ in sets:  # until labels stop changing
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 75 * len(sets[a] | sets[b]):
-                    first[a] = first[b] = min(first[a], first[b])
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] & sets[b]
+             and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    first, before = {i: i for i in sets}, None
+    while first != before:
+        before = dict(first)
+        for a, b in links:
+            first[a] = first[b] = min(first[a], first[b])
+    return {i: (len(s), first[i]) for i, s in sets.items()}
+
+
+def test_near_duplicates_match_brute_force(docs, nothing):
     got = {r[0]: tuple(r)[1:] for r in group_near_duplicates(docs).collect()}
-    assert got == {i: (len(s), first[i]) for i, s in sets.items()}
+    assert got == near_groups(texts())
     assert group_near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_outside_the_largest_component(spark):
+    """Copies of one text, changed little or much; some much changed ones have
+    near copies of their own, so they link with each other but not with the rest."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+
+    def changed(words: list[str], places: int) -> list[str]:
+        out = list(words)
+        for k in rng.sample(range(len(out)), places):
+            out[k] = f"x{rng.random()}"
+        return out[rng.randint(0, 4):]
+
+    many = [changed(base, rng.randint(0, 9)) for _ in range(120)]
+    many += [changed(words, 2) for words in many[::6]]
+    found = {i: " ".join(words) for i, words in enumerate(many)}
+    want = near_groups(found)
+    assert len({c for _, c in want.values()}) > 10
+    rows = spark.createDataFrame(list(found.items()), "doc_id long, text string")
+    assert {r[0]: tuple(r)[1:] for r in group_near_duplicates(rows).collect()} == want
+
+
 def test_star_components_of_a_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (5, 5)]
     got = dict(star_components(spark.createDataFrame(edges, "a long, b long")).collect())
