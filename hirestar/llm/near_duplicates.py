@@ -183,9 +183,11 @@ def _rare_matches(nodes: DataFrame, sets: DataFrame, percent: int, stage: Stager
               .where(F.col("place") < first(n, edge)))
     pairs = None
     for few, many in ((smaller, larger), (larger, smaller)):
-        found = (few.where("outside").select("shingle", "class", F.col("id").alias("x"),
-                                             F.col("component").alias("other"))
-                 .join(many, ["shingle", "class"]).where("component <> other")
+        found = (few.where("outside").select("shingle", "class", F.col("id").alias("x"), F.col("n").alias("m"),
+                                             F.col("place").alias("at"), F.col("component").alias("other"))
+                 .join(many, ["shingle", "class"])
+                 .where((F.col("component") != F.col("other")) & (F.col("place") < first(n, F.col("m")))
+                        & (F.col("at") < first(F.col("m"), n)))
                  .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")))
         pairs = found if pairs is None else pairs.union(found)
     return pairs.distinct()
