@@ -210,9 +210,23 @@ def test_byte_pairs_match_reference_library(docs, nothing):
     ranks = bytepairs.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     plain = tiktoken.Encoding("plain", pat_str=bytepairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng = random.Random(2)
-    for n in [1, 2, 3, 40, 2000] * 10:
-        piece = "".join(rng.choice("aabcdinost") for _ in range(n))
-        assert bytepairs.merge(piece.encode(), ranks) == plain.encode_ordinary(piece)
+    vocabulary = bytepairs.Vocabulary(ranks)
+    pieces = ["".join(rng.choice("aabcdinosté") for _ in range(n)) for n in [1, 2, 3, 7, 12, 40, 2000] * 40]
+    pieces += ["a" * n for n in range(1, 300)]
+    wanted = [plain.encode_ordinary(piece) for piece in pieces]
+    for size in (1, 7, len(pieces)):
+        found = [ids for at in range(0, len(pieces), size)
+                 for ids in vocabulary.merge([p.encode() for p in pieces[at:at + size]])]
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == wanted
+    assert vocabulary.merge([]) == []
+    tokens = [bytes([b]) for b in range(256)] + [b"bc", b"cd", b"abc", b"ab", b"bca", b"aa", b"abcd", b"aab", b"da"]
+    for seed in range(20):  # ranks in no trained order, where a merge can call for one of a lower rank
+        rng.shuffle(tokens)
+        odd = {token: rank for rank, token in enumerate(tokens)}
+        other = tiktoken.Encoding("odd", pat_str=r"\w+", mergeable_ranks=odd, special_tokens={})
+        some = ["".join(rng.choice("abcd") for _ in range(rng.randint(1, 30))) for _ in range(30)]
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in bytepairs.Vocabulary(odd).merge(
+            [p.encode() for p in some])] == [other.encode_ordinary(p) for p in some]
     for r in bytepairs.decode_tokens(bytepairs.encode_texts(docs)).collect():
         text = texts()[r.doc_id] or ""
         assert r.tokens == plain.encode_ordinary(text) and bytes(r.decoded) == text.encode()
