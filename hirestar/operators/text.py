@@ -6,13 +6,16 @@
   explode, per-document aggregation and a per-document top-k window.
 * Entities: e-mail, web address and IPv4 patterns, then a gazetteer scanned
   longest-match-first.  The scan needs character offsets and a left-to-right
-  pass, so it runs as a small per-partition helper in ``mapInPandas`` with
-  the size-checked gazetteer shipped to each task.
+  pass, so it runs as a small per-partition helper in ``mapInPandas``.  A join
+  on the first word gives each document the names that may occur in it, so
+  the gazetteer can have any size.
 """
 
 from __future__ import annotations
 
 import sys
+from functools import reduce
+from operator import and_
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window, functions as F
@@ -23,19 +26,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from hirestar.functions.sentiment import classify_sentiment, to_score
 
-# Largest reference list turned into an in-task lookup (rows).
-MAX_LOOKUP_ROWS = 50_000
-
 WORD = r"\p{L}+"
 TERM = r"[\p{L}\p{N}]+"
 
 
-def _checked_rows(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> list | None:
-    """The rows of a reference table if it has at most ``max_rows``, else None."""
-    rows = df.limit(max_rows + 1).collect()
-    return None if len(rows) > max_rows else rows
-
-
 def _words(col: str, pattern: str) -> F.Column:
     return F.transform(F.regexp_extract_all(F.col(col), F.lit(pattern), 0), lambda w: F.lower(w))
 
@@ -118,13 +112,17 @@ def key_phrases(docs: DataFrame, stopwords: DataFrame, k: int = 10, text_col: st
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 URL = r"https?://\S*[^\s.,)]"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
+FIRST = r"([\p{L}\p{N}]+|(?s:.))"  # a whole word, or one other character
 IPV4 = rf"(?<![0-9]){OCTET}(?:\.{OCTET}){{3}}(?![0-9])"
 
 
-def _scan_entities(text: str, names: dict, first_chars: dict) -> list[tuple]:
+def _scan_entities(text: str, names: dict[str, list[str]]) -> list[tuple]:
     """Pattern then gazetteer mentions of one text: (start0, name, type, conf)."""
     import re
 
+    first_chars: dict[str, list[str]] = {}
+    for name in sorted(names, key=lambda s: (-len(s), s)):
+        first_chars.setdefault(name[0], []).append(name)
     out, spans = [], []
     for kind, pattern in (("Email", EMAIL), ("URL", URL), ("IPAddress", IPV4)):
         for m in re.finditer(pattern, text):
@@ -151,19 +149,18 @@ def text_entities(docs: DataFrame, gazetteer: DataFrame, text_col: str = "text",
                   id_cols: tuple[str, ...] = ("job_id", "seq")) -> DataFrame:
     """Entity mentions: ``*id_cols, start (1-based), entity_name, entity_type,
     confidence``; patterns score 1.0 and gazetteer names 0.8."""
-    rows = _checked_rows(gazetteer.select("name", "entity_type").distinct())
-    if rows is None:
-        raise ValueError(f"gazetteer exceeds {MAX_LOOKUP_ROWS} rows")
-    names: dict[str, list[str]] = {}
-    for r in rows:
-        names.setdefault(r["name"], []).append(r["entity_type"])
-    for v in names.values():
-        v.sort()
-    first_chars: dict[str, list[str]] = {}
-    for name in sorted(names, key=lambda s: (-len(s), s)):
-        if name:
-            first_chars.setdefault(name[0], []).append(name)
     ids = list(id_cols)
+    texts = docs.where(F.length(text_col) > 0).select(*ids, F.col(text_col).alias("doc_text"))
+    listed = (gazetteer.where(F.length("name") > 0).select("name", "entity_type").distinct()
+              .withColumn("first", F.regexp_extract("name", FIRST, 1)))
+    # A name starts and ends at the edge of a word, so its first word is one of the text's.
+    possible = (texts.select(*(F.col(c).alias(f"_{c}") for c in ids), F.explode(F.array_distinct(
+                    F.regexp_extract_all("doc_text", F.lit(FIRST), 1))).alias("first"))
+                .join(listed, "first").groupBy(*(f"_{c}" for c in ids))
+                .agg(F.array_sort(F.collect_set(F.struct("name", "entity_type"))).alias("_found")))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ids))
+    texts = texts.join(possible, same, "left").select(
+        *ids, "doc_text", F.col("_found.name").alias("names"), F.col("_found.entity_type").alias("types"))
     schema = ", ".join(f"{c} bigint" for c in ids) + \
         ", start int, entity_name string, entity_type string, confidence string"
 
@@ -173,14 +170,14 @@ def text_entities(docs: DataFrame, gazetteer: DataFrame, text_col: str = "text",
         for pdf in batches:
             out = []
             for rec in pdf.itertuples(index=False):
-                text = getattr(rec, "doc_text")
+                names: dict[str, list[str]] = {}
+                if rec.names is not None:
+                    for name, typ in zip(rec.names, rec.types):
+                        names.setdefault(name, []).append(typ)
                 key = [getattr(rec, c) for c in ids]
-                for start, name, typ, conf in _scan_entities(text, names, first_chars):
+                for start, name, typ, conf in _scan_entities(rec.doc_text, names):
                     out.append((*key, start + 1, name, typ, conf))
             yield pd.DataFrame(out, columns=ids + ["start", "entity_name", "entity_type",
                                                    "confidence"])
 
-    found = (docs.where(F.length(text_col) > 0)
-             .select(*ids, F.col(text_col).alias("doc_text"))
-             .mapInPandas(scan, schema))
-    return found.withColumn("confidence", F.col("confidence").cast("decimal(5,4)"))
+    return texts.mapInPandas(scan, schema).withColumn("confidence", F.col("confidence").cast("decimal(5,4)"))

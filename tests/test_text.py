@@ -103,6 +103,15 @@ def test_entities(spark, docs):
     assert got == want
 
 
+def test_entities_from_a_long_list(spark, docs):
+    many = spark.range(60_000).selectExpr("concat('Acme Branch ', id) AS name", "'Organization' AS entity_type")
+    text = spark.createDataFrame([(1, 1, "Acme Branch 59999, not Acme Branch x"), (None, 2, "Acme Branch 7")],
+                                 "job_id bigint, seq bigint, text string")
+    found = text_entities(text, many).collect()
+    assert {(r["seq"], r["start"], r["entity_name"]) for r in found} == {
+        (1, 1, "Acme Branch 59999"), (2, 1, "Acme Branch 7")}
+
+
 def test_sentiment_shares(spark, docs):
     lex = spark.createDataFrame(LEXICON, "term string, polarity string, weight double")
     rows = {r["seq"]: r for r in text_sentiment(docs, lex).collect()}
