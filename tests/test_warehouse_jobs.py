@@ -196,3 +196,25 @@ def test_similar_postings(spark, wh, tables):
     stop_df = Feeds(spark, data_dir("sf0.001")).stopwords
     got = retrieval.similar_postings(spark, wh, stop_df, question, 10).orderBy("rank").collect()
     assert [r["job_id"] for r in got] == want
+
+
+def test_answers_keep_to_role_and_place(wh, tables):
+    from hirestar.plans.answer import answer_question
+
+    ask = lambda question: answer_question(wh, question).first()["answer"]
+    places = {r["location_id"]: r["country"] for r in wh["dim_location"].collect()}
+    roles = {r["role_id"]: r["role_name"] for r in tables["dim_role"]}
+    skills = {r["skill_id"]: r["skill_name"] for r in tables["dim_skill"]}
+    common = Counter((roles.get(r["role_id"]), places.get(r["location_id"])) for r in tables["fact_job"])
+    answers = set()
+    for (role, country), _ in [x for x in common.most_common(6) if all(x[0])][:2]:
+        jobs = {r["job_id"] for r in tables["fact_job"]
+                if (roles.get(r["role_id"]), places.get(r["location_id"])) == (role, country)}
+        counts = Counter(r["skill_id"] for r in tables["job_skill"] if r["job_id"] in jobs)
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        answer = ask(f"Which skills do {role}s need in {country}?")
+        assert answer.endswith(" are " + ", ".join(f"{skills[s]} ({n} links)" for s, n in ranked) + ".")
+        answers.add(answer)
+    assert len(answers) == 2
+    assert ask("Which skills are in demand in Atlantis?") == "No posting names the place Atlantis."
+    assert ask("What are the top 10 most in-demand skills?").startswith("The most in-demand skills are ")
