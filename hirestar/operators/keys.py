@@ -1,7 +1,7 @@
 """Dense, deterministic surrogate keys in arrival order.
 
 A global ``row_number()`` would sort every row in one task.  Instead rows are
-cut into contiguous ranges of their leading order column, each range is
+cut into contiguous ranges of their whole order, each range is
 numbered in parallel, and a small table of range offsets (one row per range,
 so its size is bounded by ``rows / rows_per_bucket``) is broadcast to shift
 the numbers.  The result equals a global row number over the order columns.
@@ -18,36 +18,15 @@ def assign_keys(df: DataFrame, order_cols: list[str], id_col: str, offset: int =
                 rows_per_bucket: int = 2_000_000) -> tuple[DataFrame, int]:
     """Add ``id_col`` = offset + 1, 2, ... in the order of ``order_cols``.
 
-    ``order_cols[0]`` must be an integral column; the remaining columns break
-    ties.  Returns the numbered frame and the number of rows numbered.
+    Rows that share a value of the first column, however many, are split among
+    tasks by the others.  Returns the numbered frame and the number of rows.
     """
-    lead = order_cols[0]
-    stats = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    n = int(stats["n"])
+    n = df.count()
     if n == 0:
         return df.withColumn(id_col, F.lit(None).cast("bigint")), 0
-    lo, hi = int(stats["lo"]), int(stats["hi"])
-    buckets = max(1, math.ceil(n / rows_per_bucket))
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    if buckets == 1:
-        w = Window.partitionBy(F.lit(0)).orderBy(*order)
-        return df.withColumn(id_col, (F.lit(offset) + F.row_number().over(w)).cast("bigint")), n
-    width = float(hi - lo + 1)
-    bucket = F.least(F.lit(buckets - 1),
-                     F.floor((F.col(lead) - F.lit(lo)).cast("double") / F.lit(width)
-                             * F.lit(buckets))).cast("int")
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(running), F.lit(0))
-                           .alias("_base"))
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = (tagged.join(F.broadcast(offsets), "_bucket")
-                .withColumn(id_col, (F.lit(offset) + F.col("_base")
-                                     + F.row_number().over(within)).cast("bigint"))
-                .drop("_bucket", "_base"))
-    return numbered, n
+    numbered = _numbered(df, order, id_col, n, rows_per_bucket)
+    return numbered.withColumn(id_col, (F.lit(offset) + F.col(id_col)).cast("bigint")), n
 
 
 def ordered_row_number(df: DataFrame, order: list, col: str,
@@ -60,12 +39,16 @@ def ordered_row_number(df: DataFrame, order: list, col: str,
     partition numbers stay fixed when tasks are retried, and numbered per
     partition; the offsets table has one row per partition and is broadcast.
     """
+    return (_numbered(df, order, col, df.count(), max_rows_per_task)
+            .withColumn(col, F.col(col).cast("int")))
+
+
+def _numbered(df: DataFrame, order: list, col: str, n: int, max_rows_per_task: int) -> DataFrame:
     from hirestar.operators.stage import Stager
 
-    n = df.count()
     if n <= max_rows_per_task:
         w = Window.partitionBy(F.lit(0)).orderBy(*order)
-        return df.withColumn(col, F.row_number().over(w).cast("int"))
+        return df.withColumn(col, F.row_number().over(w).cast("bigint"))
     parts = math.ceil(n / max_rows_per_task)
     ranged = Stager(df.sparkSession)(
         df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()),
@@ -76,7 +59,7 @@ def ordered_row_number(df: DataFrame, order: list, col: str,
                            .alias("_base"))
     within = Window.partitionBy("_part").orderBy(*order)
     return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(col, (F.col("_base") + F.row_number().over(within)).cast("int"))
+            .withColumn(col, (F.col("_base") + F.row_number().over(within)).cast("bigint"))
             .drop("_part", "_base"))
 
 
@@ -133,7 +116,7 @@ def per_key_running(df: DataFrame, keys: list[str], seq: str, rank_col: str | No
     out = tagged.join(carry, cond).drop(*[f"_k_{k}" for k in keys], "_k_sb")
     within = Window.partitionBy(*keys, "_sb").orderBy(seq)
     if rank_col:
-        out = out.withColumn(rank_col, (F.col("_base") + F.row_number().over(within)).cast("int"))
+        out = out.withColumn(rank_col, (F.col("_base") + F.row_number().over(within)).cast("bigint"))
     if first_col:
         out = out.withColumn(first_col, F.col("_kmin"))
     within_upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -30,6 +30,20 @@ def test_ordered_row_number_single_and_partitioned(spark):
         assert got == want, limit
 
 
+def test_keys_of_one_shared_value_are_split(spark):
+    df = spark.range(1, 1001).selectExpr("0L AS seq", "id")
+    out, n = assign_keys(df, ["seq", "id"], "key", rows_per_bucket=100)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        rows = out.withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert n == 1000 and all(r["key"] == r["id"] for r in rows)
+    assert len({r["part"] for r in rows}) > 1
+
+
 def test_assign_keys_matches_row_order(spark):
     rows = [(i % 13, i, f"r{i}") for i in range(1, 90)]
     df = spark.createDataFrame(rows, "seq bigint, id bigint, name string")
