@@ -19,16 +19,27 @@ from hirestar.operators.stage import Stager
 #: Texts of fewer characters are too short to judge how clear their language is.
 JUDGED_CHARS = 200
 LEAST_SCORE = 0.35
+#: A word, or a few characters in scripts without spaces, over and over.
+REPEATS = r"(?<!\S)(\S++\s++)\1+|(\S{1,4}?)\2{3,}"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's language.  Documents without letters go, and those of
-    some length that resemble no language, such as one word over and over."""
-    found = predict_language(docs, learn_prototypes(docs))
-    clear = (F.col("lang_pred") != "und") & ((F.length("text") < JUDGED_CHARS)
-                                             | (F.col("score") >= LEAST_SCORE))
-    return (docs.join(found, "doc_id").where(clear).withColumn("lang", F.col("lang_pred"))
-            .select(*docs.columns))
+    some length that resemble no language and consist mostly of repeats.
+
+    Rich scripts resemble their own language little, so a low score alone says
+    nothing against a text, and a language that is given stands.
+    """
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
+    known = learn_prototypes(docs)
+    found = predict_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), known, "row")
+    unclear = F.col("score") < LEAST_SCORE
+    text, given = F.col("row.text"), F.col("row.lang")
+    rest = F.length(F.regexp_replace(text, REPEATS, ""))
+    junk = F.when(unclear & (F.length(text) >= JUDGED_CHARS), rest * 2 < F.length(text)).otherwise(False)
+    lang = F.when(unclear, F.coalesce(given, "lang_pred")).otherwise(F.col("lang_pred"))
+    return (found.where(~junk).select("row.*", lang.alias("found"))
+            .withColumn("lang", F.col("found")).select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
