@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hirestar.llm.language import learn_prototypes, predict_language
+from hirestar.llm.language import UNKNOWN, learn_prototypes, predict_language
 from hirestar.llm.ledger import redact, scan_versions
 from hirestar.llm.near_duplicates import group_near_duplicates
 from hirestar.llm.packing import pack_along_curve
@@ -28,13 +28,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     some length that resemble no language and consist mostly of repeats.
 
     Rich scripts resemble their own language little, so a low score alone says
-    nothing against a text, and a language that is given stands.
+    nothing against a text, and a language that is given stands.  Without any
+    given language there is nothing to compare with, and documents stay as they are.
     """
     docs = docs.where(F.col("text").rlike(r"\p{L}"))
-    known = learn_prototypes(docs)
+    known = learn_prototypes(docs.where(F.col("lang") != UNKNOWN))
+    if not known:
+        return docs
     found = predict_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), known, "row")
     unclear = F.col("score") < LEAST_SCORE
-    text, given = F.col("row.text"), F.col("row.lang")
+    text, given = F.col("row.text"), F.nullif(F.col("row.lang"), F.lit(UNKNOWN))
     rest = F.length(F.regexp_replace(text, REPEATS, ""))
     junk = F.when(unclear & (F.length(text) >= JUDGED_CHARS), rest * 2 < F.length(text)).otherwise(False)
     lang = F.when(unclear, F.coalesce(given, "lang_pred")).otherwise(F.col("lang_pred"))

@@ -1,10 +1,12 @@
-"""The corpus pipeline on other scripts.
+"""The corpus pipeline on other scripts and unlabelled corpora.
 
 All texts here are made up for the tests.
 """
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -35,3 +37,9 @@ def test_language_stage_keeps_rich_scripts(spark):
     rows = [(i, prose(i), "en") for i in range(20)] + [(20 + i, ideographs(i), "zh") for i in range(20)]
     junk = [(50, "Xylqua " * 60, "en"), (51, "哈" * 300, "zh"), (52, "12 !? " * 50, "en"), (53, None, "en")]
     assert identified(spark, rows + junk) == {i: lang for i, _, lang in rows}
+
+
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_language_stage_keeps_unlabelled_documents(spark, lang):
+    rows = [(i, prose(i), lang) for i in range(5)] + [(5, ideographs(1), lang), (6, "12 !?", lang)]
+    assert identified(spark, rows) == {i: lang for i in range(6)}
