@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from hirestar.llm.identity import with_own_ids
 from hirestar.llm.language import UNKNOWN, learn_prototypes, predict_language
 from hirestar.llm.ledger import redact, scan_versions
 from hirestar.llm.near_duplicates import group_near_duplicates
@@ -31,7 +32,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     nothing against a text, and a language that is given stands.  Without any
     given language there is nothing to compare with, and documents stay as they are.
     """
-    docs = docs.where(F.col("text").rlike(r"\p{L}"))
+    docs = with_own_ids(docs).where(F.col("text").rlike(r"\p{L}"))
     known = learn_prototypes(docs.where(F.col("lang") != UNKNOWN))
     if not known:
         return docs
@@ -47,12 +48,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of the smallest id in each group of near copies."""
+    docs = with_own_ids(docs)
     groups = group_near_duplicates(docs).where("doc_id = component_id").select("doc_id")
     return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 35 words that recur; documents that consist of them go."""
+    docs = with_own_ids(docs)
     cut = (remove_repeated_passages(docs, window=35, one_space=False)
            .where("n_removed < n_words").select("doc_id", F.col("kept").alias("text")))
     return (docs.drop("text").join(cut, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
@@ -61,6 +64,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace passwords, keys and other secrets by a mark."""
+    docs = with_own_ids(docs)
     findings, _ = scan_versions(docs)
     return (docs.join(findings.where(F.size("spans") > 0), "doc_id", "left")
             .withColumn("text", F.when(F.col("spans").isNotNull(), redact(F.col("text"), F.col("spans")))

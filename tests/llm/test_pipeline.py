@@ -1,4 +1,4 @@
-"""The corpus pipeline on other scripts and unlabelled corpora.
+"""The corpus pipeline on other scripts, unlabelled corpora, repeated rows and nulls.
 
 All texts here are made up for the tests.
 """
@@ -8,6 +8,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from hirestar.llm.identity import with_own_ids
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -43,3 +44,26 @@ def test_language_stage_keeps_rich_scripts(spark):
 def test_language_stage_keeps_unlabelled_documents(spark, lang):
     rows = [(i, prose(i), lang) for i in range(5)] + [(5, ideographs(1), lang), (6, "12 !?", lang)]
     assert identified(spark, rows) == {i: lang for i in range(6)}
+
+
+def repeated():
+    """Rows delivered twice, rows without id, and two texts under one id."""
+    rows = [(i, prose(i), "en") for i in range(6)]
+    return rows + rows[:3] + [(None, prose(10), "en"), (None, prose(11), None), (None, prose(11), None),
+                              (None, None, None), (4, prose(12, 50), "en")]
+
+
+def test_documents_get_ids_of_their_own(spark):
+    found = {r.doc_id: r.text for r in with_own_ids(table(spark, repeated())).collect()}
+    assert {i: found[i] for i in range(6)} == {i: prose(i) for i in range(6)}
+    assert sorted(found) == list(range(10))
+    assert {found[i] for i in range(6, 10)} == {prose(10), prose(11), prose(12, 50), None}
+
+
+@pytest.mark.parametrize("first", range(4))
+def test_stages_keep_one_of_repeated_rows(spark, first):
+    docs = table(spark, repeated())
+    for _, stage in corpus_pipeline.STAGES[first:4]:
+        docs = stage(spark, docs, "")
+    want = [prose(i) for i in [*range(6), 10, 11]] + [prose(12, 50)]
+    assert sorted(r.text for r in docs.collect() if r.text) == sorted(want)
