@@ -565,7 +565,7 @@ def similar_postings(spark, base, question: str | None = None, k: int = 10):
     wh = _wh(spark, base)
     if question is None:
         first = wh["fact_job"].where(F.length("job_description") > 0).agg(
-            F.min_by(F.substring("job_description", 1, 200), "job_id")).first()[0]
+            F.min_by("job_description", "job_id")).first()[0]
         question = first or ""
     return run(spark, wh, Feeds(spark, base).stopwords, question, k)
 

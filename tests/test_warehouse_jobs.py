@@ -198,6 +198,16 @@ def test_similar_postings(spark, wh, tables):
     assert [r["job_id"] for r in got] == want
 
 
+def test_default_question_is_a_whole_description(spark, wh, tables, monkeypatch):
+    from hirestar.plans import jobs
+
+    monkeypatch.setattr(jobs, "_wh", lambda *_: wh)
+    first = min((r for r in tables["fact_job"] if r["job_description"]), key=lambda r: r["job_id"])
+    assert len(first["job_description"]) > 200
+    best = jobs.similar_postings(spark, data_dir("sf0.001")).orderBy("rank").first()
+    assert best["score"] == pytest.approx(1)  # a posting is fully like itself
+
+
 def test_answers_keep_to_role_and_place(wh, tables):
     from hirestar.plans.answer import answer_question
 
