@@ -91,12 +91,12 @@ def predict_salary(spark: SparkSession, wh: Warehouse, model_path: str) -> DataF
     """Gradient-boosted trees on role, title words, country, work type,
     experience and skills.
 
-    The trees learn the logarithm of the salary from all training rows, so that
+    The trees learn the logarithm of 1 + salary from all training rows, so that
     salaries which the parsing rule reads 1000 times too high weigh little and
     predictions stay near the typical one.  Saves the model and its hold-out error,
     with that of the training mean, under ``model_path``.
     """
-    data = salary_features(wh).where(F.col("actual") > 0).withColumn("log", F.log("actual"))
+    data = salary_features(wh).where("actual is not null").withColumn("log", F.log1p("actual"))
     train = data.where(~holdout())
     test = data.where(holdout())
     pipeline = Pipeline(stages=[
@@ -112,7 +112,7 @@ def predict_salary(spark: SparkSession, wh: Warehouse, model_path: str) -> DataF
                      stepSize=0.1, seed=7),
     ])
     model = pipeline.fit(train)
-    out = model.transform(test).select("job_id", "actual", F.exp("prediction").alias("predicted"))
+    out = model.transform(test).select("job_id", "actual", F.expm1("prediction").alias("predicted"))
     mean, log_mean = train.agg(F.avg("actual"), F.avg("log")).first()
 
     def error(guess, actual):
@@ -120,7 +120,7 @@ def predict_salary(spark: SparkSession, wh: Warehouse, model_path: str) -> DataF
 
     actual, predicted = F.col("actual"), F.col("predicted")
     err = out.agg(error(predicted, actual), error(F.lit(mean), actual),
-                  error(F.log(predicted), F.log(actual)), error(F.lit(log_mean), F.log(actual))).first()
+                  error(F.log1p(predicted), F.log1p(actual)), error(F.lit(log_mean), F.log1p(actual))).first()
     model.write().save(f"{model_path}/model")
     _save_metrics(spark, model_path, dict(zip(
         ("holdout_rmse", "mean_rmse", "holdout_log_rmse", "mean_log_rmse"), err)))

@@ -4,10 +4,12 @@ checked against direct Python computations on the same tables."""
 import math
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hirestar.plans import analytics, approx, graph, reports, retrieval, views
 from hirestar.plans.warehouse import loaded
@@ -208,6 +210,18 @@ def test_default_question_is_a_whole_description(spark, wh, tables, monkeypatch)
     assert best["score"] == pytest.approx(1)  # a posting is fully like itself
 
 
+def test_salary_of_zero_is_learned_and_predicted(spark, wh, tmp_path):
+    from hirestar.plans.ml import holdout, predict_salary
+
+    bound = F.when(F.col("job_id") % 3 == 0, 0).otherwise(F.col("salary_max"))
+    jobs = wh["fact_job"].withColumn("salary_max", bound.cast(wh["fact_job"].schema["salary_max"].dataType))
+    want = {r["job_id"]: r["salary_max"] for r in jobs.where(holdout() & F.col("salary_max").isNotNull()).collect()}
+    changed = replace(wh, tables={**wh.tables, "fact_job": jobs})
+    got = predict_salary(spark, changed, str(tmp_path / "model")).collect()
+    assert 0 in want.values() and {r["job_id"]: r["actual"] for r in got} == want
+    assert all(r["predicted"] is not None for r in got)
+
+
 def test_answers_keep_to_role_and_place(wh, tables):
     from hirestar.plans.answer import answer_question
 
