@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hirestar.llm.bytepairs import decode_tokens, encode_texts
+from hirestar.llm.copies import group_exact_copies
+from hirestar.llm.filters import audit_filters
 from hirestar.llm.language import learn_prototypes, predict_language
 from hirestar.llm.ledger import scan_versions
+from hirestar.llm.lexical import rank_documents
 from hirestar.llm.near_duplicates import group_near_duplicates
 from hirestar.llm.packing import pack_along_curve
 from hirestar.llm.passages import remove_repeated_passages
@@ -80,3 +83,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest of all embeddings for every twentieth id."""
     vectors = _read(spark, folder, "embeddings")
     return nearest_by_projection(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose texts differ in white space at most, and which of each group stays."""
+    return group_exact_copies(_read(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item, to find leaked items."""
+    return rank_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=10)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove at each step of every order, by language."""
+    return audit_filters(spark, f"{folder}/documents.parquet", _read(spark, folder, "labels"))
