@@ -4,27 +4,17 @@
   by a join after exploding words.
 * Key phrases: rapid automatic keyword extraction (Rose et al., 2010) with
   explode, per-document aggregation and a per-document top-k window.
-* Entities: e-mail, web address and IPv4 patterns, then a gazetteer scanned
-  longest-match-first.  The scan needs character offsets and a left-to-right
-  pass, so it runs as a small per-partition helper in ``mapInPandas``.  A join
-  on the first word gives each document the names that may occur in it, so
-  the gazetteer can have any size.
+* Entities: e-mail, web address and IPv4 patterns, then the names of a
+  gazetteer.  Names are joined with the texts on their first word and compared
+  with the words that follow it, so the gazetteer can have any size.
 """
 
 from __future__ import annotations
 
-import sys
-from functools import reduce
-from operator import and_
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window, functions as F
-
-# Functions here run inside Python tasks; ship them by value so executors
-# need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from hirestar.functions.sentiment import classify_sentiment, to_score
+from hirestar.operators.stage import Stager
 
 WORD = r"\p{L}+"
 TERM = r"[\p{L}\p{N}]+"
@@ -109,75 +99,101 @@ def key_phrases(docs: DataFrame, stopwords: DataFrame, k: int = 10, text_col: st
             .select(*ids, "rank", "phrase", "score"))
 
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]*\.[A-Za-z]{2,}"
-URL = r"https?://\S*[^\s.,)]"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-FIRST = r"([\p{L}\p{N}]+|(?s:.))"  # a whole word, or one other character
-IPV4 = rf"(?<![0-9]){OCTET}(?:\.{OCTET}){{3}}(?![0-9])"
-
-
-def _scan_entities(text: str, names: dict[str, list[str]]) -> list[tuple]:
-    """Pattern then gazetteer mentions of one text: (start0, name, type, conf)."""
-    import re
-
-    first_chars: dict[str, list[str]] = {}
-    for name in sorted(names, key=lambda s: (-len(s), s)):
-        first_chars.setdefault(name[0], []).append(name)
-    out, spans = [], []
-    for kind, pattern in (("Email", EMAIL), ("URL", URL), ("IPAddress", IPV4)):
-        for m in re.finditer(pattern, text):
-            spans.append((m.start(), m.end()))
-            out.append((m.start(), m.group(0), kind, "1.0000"))
-    spans.sort()
-    n, i = len(text), 0
-    while i < n:
-        cands = first_chars.get(text[i])
-        if cands and (i == 0 or not text[i - 1].isalnum()):
-            for name in cands:
-                j = i + len(name)
-                if (text.startswith(name, i) and (j == n or not text[j].isalnum())
-                        and not any(i < e and s < j for s, e in spans)):
-                    for typ in names[name]:
-                        out.append((i, name, typ, "0.8000"))
-                    i = j - 1
-                    break
-        i += 1
-    return out
+#: Each kind's pattern, and a text that every match contains, which is found faster.
+PATTERNS = {
+    "Email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]*\.[A-Za-z]{2,}", "@"),
+    "URL": (r"(?U)https?://\S*[^\s.,)]", "://"),
+    "IPAddress": (rf"(?<![0-9]){OCTET}(?:\.{OCTET}){{3}}(?![0-9])", "."),
+}
+SIGNS = r"^[^\p{L}\p{N}]*"
+WORD_END = r"(?<=[\p{L}\p{N}])(?![\p{L}\p{N}])"
+
+
+def _pattern_mentions(texts: DataFrame, ids: list[str]) -> DataFrame:
+    """``*ids, kind, name, start, stop`` of every match; offsets count from 0.
+
+    The text between matches and the matches themselves, added up, give the offsets.
+    """
+    parts = [F.when(F.contains("doc_text", F.lit(sign)) & F.col("doc_text").rlike(pattern), F.struct(
+                 F.lit(kind).alias("kind"), F.split("doc_text", pattern, -1).alias("gap"),
+                 F.regexp_extract_all("doc_text", F.lit(pattern), 0).alias("name")))
+             for kind, (pattern, sign) in PATTERNS.items()]
+    found = (texts.select(*ids, F.explode(F.array(*parts)).alias("part")).where("part is not null")
+             .select(*ids, "part.kind", F.posexplode(F.arrays_zip("part.gap", "part.name")).alias("at", "one"))
+             .select(*ids, "kind", "at", "one.gap", "one.name").where(F.col("name").isNotNull()))
+    upto = Window.partitionBy(*ids, "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    stop = F.sum(F.length("gap") + F.length("name")).over(upto)
+    return found.select(*ids, "kind", "name", (stop - F.length("name")).alias("start"), stop.alias("stop"))
+
+
+def _name_places(texts: DataFrame, gazetteer: DataFrame, ids: list[str]) -> DataFrame:
+    """``*ids, name, types, start, stop`` of every whole-word occurrence of a name.
+
+    A name is what comes before its first word, this word, and the rest.  Texts are cut
+    at the ends of words, so each piece is a word with the signs before it.
+    """
+    names = (gazetteer.select("name", "entity_type").groupBy("name")
+             .agg(F.array_sort(F.collect_set("entity_type")).alias("types"))
+             .withColumn("lead", F.regexp_extract("name", SIGNS, 0))
+             .withColumn("word", F.regexp_extract("name", TERM, 0)).where("word <> ''")
+             .withColumn("rest", F.expr("substring(name, length(lead) + length(word) + 1)")))
+    longest = names.agg(F.max(F.size(F.split("rest", WORD_END, -1)))).first()[0] or 1
+    order = Window.partitionBy(*ids).orderBy("at")
+    pieces = (texts.select(*ids, F.posexplode(F.split("doc_text", WORD_END, -1)).alias("at", "piece"))
+              .withColumn("gap", F.regexp_extract("piece", SIGNS, 0)))
+    words = pieces.select(
+        *ids, "at", "gap", F.expr("substring(piece, length(gap) + 1)").alias("word"),
+        F.sum(F.length("piece")).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("end"),
+        F.array_join(F.collect_list("piece").over(order.rowsBetween(1, longest)), "").alias("after"))
+    begins = (F.col("lead") == "") | (F.endswith("gap", "lead")
+                                      & ((F.length("gap") > F.length("lead")) | (F.col("at") == 0)))
+    ends = F.startswith("after", "rest") & ~F.expr("substring(after, length(rest) + 1, 1)").rlike(TERM)
+    start = F.col("end") - F.length("word") - F.length("lead")
+    return words.join(names, "word").where(begins & ends).select(
+        *ids, "name", "types", start.alias("start"), (start + F.length("name")).alias("stop"))
+
+
+def _left_to_right(found: Column) -> Column:
+    """Of sorted matches with ``start`` and ``stop``, those that begin after the last one taken."""
+    def take(taken: Column, one: Column) -> Column:
+        free = (F.size(taken) == 0) | (F.element_at(taken, -1)["stop"] <= one["start"])
+        return F.when(free, F.concat(taken, F.array(one))).otherwise(taken)
+
+    return F.aggregate(found, F.slice(found, 1, 0), take)
 
 
 def text_entities(docs: DataFrame, gazetteer: DataFrame, text_col: str = "text",
                   id_cols: tuple[str, ...] = ("job_id", "seq")) -> DataFrame:
     """Entity mentions: ``*id_cols, start (1-based), entity_name, entity_type,
-    confidence``; patterns score 1.0 and gazetteer names 0.8."""
+    confidence``; patterns score 1.0 and gazetteer names 0.8.
+
+    Names are found outside pattern mentions, from left to right, the longest at
+    each place.  A name needs a letter or digit.
+    """
     ids = list(id_cols)
-    texts = docs.where(F.length(text_col) > 0).select(*ids, F.col(text_col).alias("doc_text"))
-    listed = (gazetteer.where(F.length("name") > 0).select("name", "entity_type").distinct()
-              .withColumn("first", F.regexp_extract("name", FIRST, 1)))
-    # A name starts and ends at the edge of a word, so its first word is one of the text's.
-    possible = (texts.select(*(F.col(c).alias(f"_{c}") for c in ids), F.explode(F.array_distinct(
-                    F.regexp_extract_all("doc_text", F.lit(FIRST), 1))).alias("first"))
-                .join(listed, "first").groupBy(*(f"_{c}" for c in ids))
-                .agg(F.array_sort(F.collect_set(F.struct("name", "entity_type"))).alias("_found")))
-    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ids))
-    texts = texts.join(possible, same, "left").select(
-        *ids, "doc_text", F.col("_found.name").alias("names"), F.col("_found.entity_type").alias("types"))
-    schema = ", ".join(f"{c} bigint" for c in ids) + \
-        ", start int, entity_name string, entity_type string, confidence string"
-
-    def scan(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            out = []
-            for rec in pdf.itertuples(index=False):
-                names: dict[str, list[str]] = {}
-                if rec.names is not None:
-                    for name, typ in zip(rec.names, rec.types):
-                        names.setdefault(name, []).append(typ)
-                key = [getattr(rec, c) for c in ids]
-                for start, name, typ, conf in _scan_entities(rec.doc_text, names):
-                    out.append((*key, start + 1, name, typ, conf))
-            yield pd.DataFrame(out, columns=ids + ["start", "entity_name", "entity_type",
-                                                   "confidence"])
-
-    return texts.mapInPandas(scan, schema).withColumn("confidence", F.col("confidence").cast("decimal(5,4)"))
+    texts = docs.where(F.length(text_col) > 0).select(*ids, F.col(text_col).alias("doc_text")).repartition(*ids)
+    marks = Stager(docs.sparkSession)(_pattern_mentions(texts, ids), "pattern-mentions")
+    places = _name_places(texts, gazetteer, ids).unionByName(
+        marks.select(*ids, "start", "stop"), allowMissingColumns=True)
+    # A pattern mention has no name here.  One that begins earlier or later may overlap a name.
+    by_start = Window.partitionBy(*ids).orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    from_end = Window.partitionBy(*ids).orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    mark = F.col("name").isNull()
+    free = (places.withColumn("marked", F.coalesce(F.max(F.when(mark, F.col("stop"))).over(by_start), F.lit(0)))
+            .withColumn("next", F.min(F.when(mark, F.col("start"))).over(from_end))
+            .where(~mark & (F.col("marked") <= F.col("start"))
+                   & F.coalesce(F.col("next") >= F.col("stop"), F.lit(True)))
+            .groupBy(*ids, "start").agg(F.max(F.struct("stop", "name", "types")).alias("one"))
+            .select(*ids, "start", "one.*"))
+    # Overlapping names form runs, which are short; each is read from left to right.
+    before = Window.partitionBy(*ids).orderBy("start")
+    own_run = free.withColumn("opens", F.coalesce(
+        F.max("stop").over(before.rowsBetween(Window.unboundedPreceding, -1)) <= F.col("start"), F.lit(True)))
+    taken = (own_run.withColumn("run", F.sum(F.col("opens").cast("int")).over(before))
+             .groupBy(*ids, "run").agg(F.array_sort(F.collect_list(F.struct("start", "stop", "name", "types"))).alias("found"))
+             .select(*ids, F.explode(_left_to_right(F.col("found"))).alias("one")))
+    names = taken.select(*ids, "one.start", "one.name", F.explode("one.types").alias("kind"), F.lit("0.8000").alias("sure"))
+    return names.unionByName(marks.select(*ids, "start", "name", "kind", F.lit("1.0000").alias("sure"))).select(
+        *ids, (F.col("start") + 1).cast("int").alias("start"), F.col("name").alias("entity_name"),
+        F.col("kind").alias("entity_type"), F.col("sure").cast("decimal(5,4)").alias("confidence"))

@@ -2,21 +2,20 @@
 
 A question is routed by its words to one report (the chat front end's
 sample questions map onto these), the report runs as a Spark query, and its
-top rows are phrased as one sentence inside the same query.  A role, city or
-country that the question names narrows the report to its postings.  Nothing is
+top rows are phrased as one sentence inside the same query.  A role, city,
+region or country that the question names narrows the report to its postings.  Nothing is
 generated beyond what the rows say.
 """
 
 from __future__ import annotations
 
 import re
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 from hirestar.plans import reports
 from hirestar.plans.load import Warehouse
+from hirestar.plans.places import Named, names_in, narrowed
 
 
 def _fmt_int(col: str) -> F.Column:
@@ -38,57 +37,39 @@ def _route(question: str):
     return "warehouse_stats"
 
 
-PLACED = ("in", "near", "from", "within", "at")
-UNKNOWN = re.compile(rf"\b(?:{'|'.join(PLACED)}) (?:the )?([A-Z][\w'.-]*(?: [A-Z][\w'.-]*)*)")
+#: What follows one of these words is a place, unless it is one of the others.
+PLACE = re.compile(r"\b(?:in|near|from|within|at) (?:the )?([^\W\d_][\w'.-]*\w)")
+NO_PLACES = set("""all any average companies company demand each every general high home it least most order
+                   our particular short terms that these this those total what which your""".split())
 
 
-def _plain(text: F.Column) -> F.Column:
-    """Lower-case words without articles, each between single spaces."""
-    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}+#]+", " ")
-    return F.concat(F.lit(" "), F.trim(F.regexp_replace(words, r"(^| )the(?= )", " ")), F.lit(" "))
+def _unknown_place(question: str, named: Named) -> str | None:
+    """A place that the question asks for and no posting names."""
+    if named.places:
+        return None
+    for found in PLACE.finditer(named.rest):
+        if found[1] not in NO_PLACES:
+            start, end = found.span(1)
+            if len(question) != len(named.rest):
+                return found[1]
+            capitals = re.match(r"(?: [A-Z][\w'.-]*\w)*", question[end:]) if question[start].isupper() else None
+            return question[start:end] + (capitals[0] if capitals else "")
+    return None
 
 
-def _named(table: DataFrame, column: str, question: str, after: tuple[str, ...]) -> str | None:
-    """The longest value of ``column`` that the question names, in the singular
-    or plural, right after one of the words ``after``."""
-    asked, name = _plain(F.lit(question)), _plain(F.col(column))
-    forms = (name, F.concat(F.rtrim(name), F.lit("s ")))
-    found = reduce(or_, (F.contains(asked, F.concat(F.lit(f" {word}" if word else ""), form))
-                         for word in after for form in forms))
-    row = (table.where(found & (F.length(name) > 2)).select(column)
-           .orderBy(F.desc(F.length(column)), column).first())
-    return row and row[0]
-
-
-def _narrowed(wh: Warehouse, role: str | None, city: str | None, country: str | None) -> Warehouse:
-    """The warehouse with only the postings of a role and place; None for any."""
-    tables = dict(wh.tables)
-    for table, key, column, value in (("dim_role", "role_id", "role_name", role),
-                                      ("dim_location", "location_id", "city", city),
-                                      ("dim_location", "location_id", "country", country)):
-        if value is not None:
-            tables[table] = tables[table].where(_plain(F.col(column)) == _plain(F.lit(value)))
-            tables["fact_job"] = tables["fact_job"].join(tables[table].select(key), key, "left_semi")
-    tables["job_skill"] = tables["job_skill"].join(tables["fact_job"].select("job_id"), "job_id", "left_semi")
-    return Warehouse(tables, wh.counters, wh.last_seq)
-
-
-def answer_question(wh: Warehouse, question: str, k: int = 10) -> DataFrame:
+def answer_question(wh: Warehouse, question: str, city_regions: DataFrame, k: int = 10) -> DataFrame:
     """One row: ``question, source, answer``."""
     source, scope = _route(question), ""
-    role = _named(wh["dim_role"], "role_name", question, ("",))
-    city = _named(wh["dim_location"], "city", question, PLACED)
-    country = _named(wh["dim_location"], "country", question,
-                     PLACED + ((city.lower(),) if city else ()))
-    unknown = None if city or country else UNKNOWN.search(question)
+    named = names_in(wh, city_regions, question)
+    unknown = _unknown_place(question, named)
     if unknown:
         return wh["fact_job"].sparkSession.range(1).select(
             F.lit(question).alias("question"), F.lit(source).alias("source"),
-            F.lit(f"No posting names the place {unknown[1]}.").alias("answer"))
-    if role or city or country:
-        wh = _narrowed(wh, role, city, country)
-        place = ", ".join(filter(None, (city, country)))
-        scope = " ".join(filter(None, ("For", role or "postings", place and f"in {place}"))) + ": "
+            F.lit(f"No posting names the place {unknown}.").alias("answer"))
+    if named.roles or named.places:
+        wh = narrowed(wh, city_regions, named)
+        roles, places = (", ".join(named.spelled[n] for n in sorted(names)) for names in (named.roles, named.places))
+        scope = " ".join(filter(None, ("For", roles or "postings", places and f"in {places}"))) + ": "
     if source == "warehouse_stats" and scope:
         return wh["fact_job"].agg(F.count("job_id").alias("n")).select(
             F.lit(question).alias("question"), F.lit(source).alias("source"),

@@ -49,7 +49,7 @@ def apply_deletes(spark: SparkSession, wh: Warehouse, requests: DataFrame,
     counters = dict(wh.counters)
     counters["audit_log"] = counters.get("audit_log", 0) + n
     tables = dict(wh.tables)
-    for name in ("fact_job", "job_skill", "job_phrase", "job_entity", "skill_lists"):
+    for name in ("fact_job", "job_skill", "job_phrase", "job_entity"):
         tables[name] = stage(wh[name].join(ids, "job_id", "left_anti"), f"after-delete-{name}")
     tables["audit_log"] = wh["audit_log"].unionByName(stage(audit, "delete-audit"))
     return Warehouse(tables, counters, wh.last_seq), report

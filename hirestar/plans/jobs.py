@@ -426,11 +426,28 @@ def text_entities(spark, base):
     return run(_descriptions(spark, base), Feeds(spark, base).gazetteer)
 
 
+def _analyst(spark, base, k: int):
+    from hirestar.plans.enrich import Analyst
+
+    f = Feeds(spark, base)
+    return Analyst(f.lexicon, f.stopwords, f.gazetteer, k)
+
+
 def enrich_postings(spark, base, k: int = 10):
     from hirestar.plans.enrich import enrich_postings as run
 
+    return run(Feeds(spark, base).postings, _analyst(spark, base, k))
+
+
+def enrich_and_load(spark, base, k: int = 10):
+    """Tone and numbers of phrases and entities of each posting, after a load in which
+    offline analyses stand in for missing replies."""
+    from hirestar.plans.enrich import annotation_summary, enrich_and_load as run
+
     f = Feeds(spark, base)
-    return run(f.postings, f.lexicon, f.stopwords, f.gazetteer, k)
+    result, _ = run(spark, f.postings, f.sentiment_results, f.phrase_results, f.entity_results,
+                    _analyst(spark, base, k))
+    return annotation_summary(result.warehouse)
 
 
 def enrich_batched(spark, base, batch_size: int = 5):
@@ -579,4 +596,17 @@ def near_duplicate_postings(spark, base, threshold: float = 0.7):
 def answer_question(spark, base, question: str = "What are the top 10 most in-demand skills?"):
     from hirestar.plans.answer import answer_question as run
 
-    return run(_wh(spark, base), question)
+    return run(_wh(spark, base), question, Feeds(spark, base).city_regions)
+
+
+def skills_by_role_and_region(spark, base, k: int = 10):
+    from hirestar.plans.places import skills_by_role_and_region as run
+
+    return run(_wh(spark, base), Feeds(spark, base).city_regions, k)
+
+
+def skills_for_question(spark, base, k: int = 10, question: str =
+                        "What skills are most in demand for Software Engineers in Italy?"):
+    from hirestar.plans.places import skills_for_question as run
+
+    return run(_wh(spark, base), Feeds(spark, base).city_regions, question, k)

@@ -19,8 +19,9 @@ counts and the small counter table.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -38,9 +39,6 @@ from hirestar.plans.replies import latest_payload, latest_sentiment
 from hirestar.plans.validate import with_reasons
 from hirestar.sources.conform import conform_postings
 
-SKILL_LISTS = schemas._schema(("job_id", schemas.L), ("seq", schemas.L),
-                              ("token_count", schemas.I))
-
 COMPANY = DimensionSpec("company_id", ["company_name"], ["company_size", "company_profile"])
 LOCATION = DimensionSpec("location_id", ["city", "country"], ["latitude", "longitude"])
 ROLE = DimensionSpec("role_id", ["role_name"], [])
@@ -86,13 +84,16 @@ class Warehouse:
     def empty(cls, spark: SparkSession) -> "Warehouse":
         tables = {name: spark.createDataFrame([], schema)
                   for name, schema in schemas.WAREHOUSE.items() if name != "counters"}
-        tables["skill_lists"] = spark.createDataFrame([], SKILL_LISTS)
         return cls(tables)
 
 
 @dataclass
 class BatchResult:
-    """The next warehouse and what the batch did."""
+    """The next warehouse and what the batch did.
+
+    ``resolved`` has a narrow row per accepted version: its dimension ids, the
+    stored names behind them, and the values that views of a posting show.
+    """
 
     warehouse: Warehouse
     accepted: DataFrame
@@ -101,63 +102,65 @@ class BatchResult:
     resolved: DataFrame | None = None
 
 
-def _accepted_versions(postings: DataFrame, sentiment_results: DataFrame,
-                       phrase_results: DataFrame, entity_results: DataFrame,
-                       stage: Stager) -> tuple[DataFrame, DataFrame]:
-    """Distinct versions with replies attached, split into accepted and rejected."""
-    versions = postings.dropDuplicates(["seq"])
-    checked = stage(with_reasons(versions, latest_payload(phrase_results),
-                                 latest_payload(entity_results)), "checked")
-    rejected = checked.where(F.size("reasons") > 0).select("job_id", "seq", "reasons")
-    ok = checked.where(F.size("reasons") == 0)
-    conformed = conform_postings(ok.select(*schemas.POSTINGS.fieldNames()))
-    extra = ok.select("seq", "phrase_payload", "entity_payload")
+REPLY_COLUMNS = ["job_id", "seq", "phrase_payload", "entity_payload", "sentiment_score",
+                 "sentiment_label"]
+
+
+def _checked_versions(postings: DataFrame, sentiment_results: DataFrame,
+                      phrase_results: DataFrame, entity_results: DataFrame) -> DataFrame:
+    """Distinct conformed versions with replies attached and reasons for rejection."""
+    checked = with_reasons(postings.dropDuplicates(["seq"]), latest_payload(phrase_results),
+                           latest_payload(entity_results))
     sentiment = latest_sentiment(sentiment_results).select(
         "job_id", "seq", "sentiment_score", "sentiment_label")
-    accepted = (conformed.join(extra, "seq")
-                .join(sentiment, ["job_id", "seq"], "left")
-                .withColumns({
-                    "salary_min": salary_min("salary_range"),
-                    "salary_max": salary_max("salary_range"),
-                    "benefits": clean_benefits("benefits"),
-                    "skill_tokens": F.when(has_skill_list("skills_string"),
-                                           skill_tokens("skills_string")),
-                }))
-    return accepted, rejected
+    return (conform_postings(checked, keep=("reasons", "phrase_payload", "entity_payload"))
+            .join(sentiment, ["job_id", "seq"], "left")
+            .withColumns({
+                "salary_min": salary_min("salary_range"),
+                "salary_max": salary_max("salary_range"),
+                "benefits": clean_benefits("benefits"),
+                "skill_tokens": F.when(has_skill_list("skills_string"),
+                                       skill_tokens("skills_string")),
+            }))
 
 
 def apply_batch(spark: SparkSession, state: Warehouse, postings: DataFrame,
                 sentiment_results: DataFrame, phrase_results: DataFrame,
                 entity_results: DataFrame, changed_by: str = "loader",
                 changed_at: _dt.datetime | None = None,
-                stage: Stager | None = None) -> BatchResult:
+                stage: Stager | None = None,
+                fill: Callable[[DataFrame], DataFrame] | None = None) -> BatchResult:
     """Apply the posting versions in ``postings`` (any order; applied by seq).
 
     Service replies are matched to versions by ``(job_id, seq)``; the reply
-    tables may hold replies for other versions too.  Intermediate results are
-    written under the session's checkpoint folder (see :class:`Stager`).
+    tables may hold replies for other versions too.  ``fill`` may complete the
+    replies: it takes the accepted versions and returns ``REPLY_COLUMNS`` for
+    each.  Intermediate results are written under the session's checkpoint
+    folder (see :class:`Stager`); the texts of postings only once.
     """
     changed_at = changed_at or _dt.datetime.now(_dt.timezone.utc)
     stage = stage or Stager(spark)
     counters = dict(state.counters)
-    accepted, rejected = _accepted_versions(postings, sentiment_results, phrase_results,
-                                            entity_results, stage)
-    accepted = stage(accepted, "accepted")
+    checked = stage(_checked_versions(postings, sentiment_results, phrase_results,
+                                      entity_results), "versions")
+    rejected = checked.where(F.size("reasons") > 0).select("job_id", "seq", "reasons")
+    accepted = checked.where(F.size("reasons") == 0).drop("reasons")
+    replies = accepted.select(*REPLY_COLUMNS) if fill is None else stage(fill(accepted), "replies")
 
     tokens = (accepted.where(F.col("skill_tokens").isNotNull())
               .select("job_id", "seq", F.posexplode("skill_tokens").alias("pos", "skill_name"))
               .select("job_id", "seq", (F.col("pos") + 1).cast("int").alias("position"),
                       "skill_name", F.lit(None).cast("string").alias("skill_category")))
-    phrase_lists = accepted.where(payloads.is_array("phrase_payload")).select("job_id", "seq")
-    phrase_elems = (accepted.where(payloads.is_array("phrase_payload"))
+    phrase_lists = replies.where(payloads.is_array("phrase_payload")).select("job_id", "seq")
+    phrase_elems = (replies.where(payloads.is_array("phrase_payload"))
                     .select("job_id", "seq", F.posexplode(payloads.parse_phrases("phrase_payload"))
                             .alias("pos", "e"))
                     .select("job_id", "seq", (F.col("pos") + 1).cast("int").alias("position"),
                             F.col("e.phrase").alias("phrase"),
                             F.coalesce(F.col("e.source"), F.lit("Description"))
                             .alias("source_field")))
-    entity_lists = accepted.where(payloads.is_array("entity_payload")).select("job_id", "seq")
-    entity_elems = (accepted.where(payloads.is_array("entity_payload"))
+    entity_lists = replies.where(payloads.is_array("entity_payload")).select("job_id", "seq")
+    entity_elems = (replies.where(payloads.is_array("entity_payload"))
                     .select("job_id", "seq", F.posexplode(payloads.parse_entities("entity_payload"))
                             .alias("pos", "e"))
                     .select("job_id", "seq", (F.col("pos") + 1).cast("int").alias("position"),
@@ -191,33 +194,27 @@ def apply_batch(spark: SparkSession, state: Warehouse, postings: DataFrame,
             dims[name], lookups[name], created = job.result()
             counters[name] = counters.get(name, 0) + created
 
-        resolved = accepted.withColumn("full_date", F.col("posting_date"))
+        resolved = accepted.select("job_id", "seq", "company_name", "city", "country", "role_name",
+                                   "portal_name", F.col("posting_date").alias("full_date"),
+                                   "job_title", "salary_min", "salary_max", "work_type")
         for name, prefix in [("dim_company", "c_"), ("dim_location", "l_"), ("dim_role", "r_"),
                              ("dim_portal", "p_"), ("dim_date", "d_")]:
             resolved = resolve(resolved, dim_inputs[name][0], lookups[name], ["seq"], prefix)
-        resolved_job = pool.submit(stage, resolved.drop("full_date"), "resolved")
+        resolved_job = pool.submit(stage, resolved.drop("company_name", "city", "country", "role_name",
+                                                        "portal_name", "full_date"), "resolved")
         token_ids = stage(resolve(tokens, SKILL, lookups["dim_skill"], ["seq", "position"], "s_"),
                           "tokens")
         lists = accepted.where(F.col("skill_tokens").isNotNull()).select("job_id", "seq")
         skill_job = pool.submit(sync_children, state["job_skill"], lists,
                                 token_ids.select("job_id", "seq", "position", "skill_id"),
                                 SKILL_LINKS, counters.get("job_skill", 0), stage)
-        last_lists = (accepted.where(F.col("skill_tokens").isNotNull())
-                      .groupBy("job_id")
-                      .agg(F.max_by(F.size("skill_tokens"), F.col("seq")).cast("int")
-                           .alias("token_count"),
-                           F.max("seq").alias("seq")))
-        lists_job = pool.submit(
-            stage, state["skill_lists"].join(last_lists.select("job_id"), "job_id", "left_anti")
-            .unionByName(last_lists.select("job_id", "seq", "token_count")), "skill-lists")
         resolved = resolved_job.result()
-        fact, fact_events = _upsert_fact(state["fact_job"], resolved)
+        fact, fact_events = _upsert_fact(state["fact_job"], accepted, resolved, replies)
         fact_job = pool.submit(stage, fact, "fact")
         audit, created = _audit_rows(resolved, token_ids, fact_events,
                                      counters.get("audit_log", 0), changed_by, changed_at, stage)
         counters["audit_log"] = counters.get("audit_log", 0) + created
         fact = fact_job.result()
-        skill_lists = lists_job.result()
         for name, job in [("job_skill", skill_job), ("job_phrase", phrase_job),
                           ("job_entity", entity_job)]:
             table, removed, created = job.result()
@@ -229,7 +226,7 @@ def apply_batch(spark: SparkSession, state: Warehouse, postings: DataFrame,
     tables = dict(state.tables)
     tables.update(dims)
     tables.update({
-        "fact_job": fact, "skill_lists": skill_lists,
+        "fact_job": fact,
         "audit_log": state["audit_log"].unionByName(audit),
         "rejects": state["rejects"].unionByName(rejected),
     })
@@ -239,7 +236,8 @@ def apply_batch(spark: SparkSession, state: Warehouse, postings: DataFrame,
                        resolved)
 
 
-def _upsert_fact(current: DataFrame, resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _upsert_fact(current: DataFrame, accepted: DataFrame, resolved: DataFrame,
+                 replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Type-1 upsert of the fact on job_id.
 
     Foreign keys come from the job's last version in the batch, attributes
@@ -249,14 +247,17 @@ def _upsert_fact(current: DataFrame, resolved: DataFrame) -> tuple[DataFrame, Da
     value after that version.
     """
     seq = F.col("seq")
-    attrs = FACT_ATTRS + ["sentiment_score", "sentiment_label"]
-    reduced = resolved.groupBy("job_id").agg(
-        *[F.max_by(F.col(k), seq).alias(f"_n_{k}") for k in FACT_KEYS],
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), seq)).alias(f"_n_{c}")
-          for c in attrs],
-        F.min("seq").alias("_first_seq"),
-    )
-    merged = reduced.join(current.withColumn("_in_current", F.lit(True)), "job_id", "full")
+    tone = ["sentiment_score", "sentiment_label"]
+    attrs = FACT_ATTRS + tone
+
+    def last(rows: DataFrame, columns: list[str], *more) -> DataFrame:
+        return rows.groupBy("job_id").agg(
+            *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), seq)).alias(f"_n_{c}") for c in columns], *more)
+
+    keys = resolved.groupBy("job_id").agg(*[F.max_by(F.col(k), seq).alias(f"_n_{k}") for k in FACT_KEYS])
+    reduced = (last(accepted, FACT_ATTRS, F.min("seq").alias("_first_seq"))
+               .join(keys, "job_id").join(last(replies, tone), "job_id"))
+    merged = reduced.join(current, "job_id", "full")
     in_batch = F.col("_first_seq").isNotNull()
     fact = merged.select(
         "job_id",
@@ -349,26 +350,25 @@ def assign_log_ids(rows: DataFrame, offset: int, changed_by: str,
 
 def load_warehouse(spark: SparkSession, postings: DataFrame, sentiment_results: DataFrame,
                    phrase_results: DataFrame, entity_results: DataFrame,
-                   changed_by: str = "loader", changed_at: _dt.datetime | None = None) -> BatchResult:
+                   changed_by: str = "loader", changed_at: _dt.datetime | None = None,
+                   fill: Callable[[DataFrame], DataFrame] | None = None) -> BatchResult:
     """Full load from an empty warehouse."""
     return apply_batch(spark, Warehouse.empty(spark), postings, sentiment_results,
-                       phrase_results, entity_results, changed_by, changed_at)
+                       phrase_results, entity_results, changed_by, changed_at, fill=fill)
 
 
 def posting_summary(wh: Warehouse) -> DataFrame:
-    """One row per loaded posting with its resolved dimension values.
-
-    ``skill_count`` is the number of tokens of the posting's last non-blank
-    skill list (0 when it never had one).
-    """
+    """One row per loaded posting with its resolved dimension values and the
+    number of its skill links."""
     f = wh["fact_job"]
+    links = wh["job_skill"].groupBy("job_id").agg(F.count("skill_id").alias("links"))
     return (f.join(wh["dim_company"], "company_id", "left")
             .join(wh["dim_location"], "location_id", "left")
             .join(wh["dim_role"], "role_id", "left")
             .join(wh["dim_portal"], "portal_id", "left")
             .join(wh["dim_date"], "date_id", "left")
-            .join(wh["skill_lists"].select("job_id", "token_count"), "job_id", "left")
+            .join(links, "job_id", "left")
             .select("job_id", "job_title", "company_name", "city", "country", "role_name",
                     "portal_name", "full_date", "salary_min", "salary_max", "work_type",
                     "sentiment_score", "sentiment_label",
-                    F.coalesce(F.col("token_count"), F.lit(0)).cast("int").alias("skill_count")))
+                    F.coalesce(F.col("links"), F.lit(0)).cast("int").alias("skill_count")))

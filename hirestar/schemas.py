@@ -44,6 +44,7 @@ DELETE_REQUESTS = _schema(
 LEXICON = _schema(("term", S), ("polarity", S), ("weight", D))
 GAZETTEER = _schema(("name", S), ("entity_type", S))
 STOPWORDS = _schema(("word", S))
+CITY_REGIONS = _schema(("city", S), ("country", S), ("region", S))
 
 RAW = {
     "postings": POSTINGS,
@@ -54,6 +55,7 @@ RAW = {
     "lexicon": LEXICON,
     "gazetteer": GAZETTEER,
     "stopwords": STOPWORDS,
+    "city_regions": CITY_REGIONS,
 }
 
 SALARY = DecimalType(18, 2)

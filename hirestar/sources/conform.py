@@ -45,8 +45,11 @@ def coordinate(col: Column | str) -> Column:
     return F.when(~F.isnan(c), F.round(c.try_cast("decimal(38,18)"), 6).try_cast(COORD))
 
 
-def conform_postings(postings: DataFrame) -> DataFrame:
-    """Raw postings (declared schema) to conformed versions, one row per input row."""
+def conform_postings(postings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw postings (declared schema) to conformed versions, one row per input row.
+
+    Columns named in ``keep`` stay as they are.
+    """
     cols = []
     for raw in postings.columns:
         name = RENAMES.get(raw, raw)
@@ -56,4 +59,4 @@ def conform_postings(postings: DataFrame) -> DataFrame:
         elif name in TEXT_LIMITS:
             c = cut(c, TEXT_LIMITS[name])
         cols.append(c.alias(name))
-    return postings.select(*cols).select(*CONFORMED_ORDER)
+    return postings.select(*cols).select(*CONFORMED_ORDER, *keep)

@@ -16,10 +16,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 from hirestar import schemas
-from hirestar.plans.load import SKILL_LISTS, Warehouse
+from hirestar.plans.load import Warehouse
 
-TABLES = [name for name in schemas.WAREHOUSE if name != "counters"] + ["skill_lists"]
-SCHEMAS = dict(schemas.WAREHOUSE, skill_lists=SKILL_LISTS)
+TABLES = [name for name in schemas.WAREHOUSE if name != "counters"]
+SCHEMAS = schemas.WAREHOUSE
 
 
 class SnapshotStore:

@@ -114,7 +114,7 @@ def simulate(base: str) -> dict:
     dims = {d: {} for d in ("company", "location", "role", "portal", "date", "skill")}
     counters = {d: 0 for d in dims}
     counters.update(link=0, phrase=0, entity=0)
-    fact, links, phrases, entities, audit, rejects, last_list = {}, {}, {}, {}, [], {}, {}
+    fact, links, phrases, entities, audit, rejects = {}, {}, {}, {}, [], {}
 
     def upsert(dim, k, names, attrs, seq, pos=0):
         table = dims[dim]
@@ -213,7 +213,6 @@ def simulate(base: str) -> dict:
             audit.append((seq, "Job_Fact_Table", "UPDATE", jid,
                           "Job Updated. Status: " + (wt or "")))
         if toks is not None:
-            last_list[jid] = len(toks)
             ids = []
             for pos, t in enumerate(toks):
                 sk, op = upsert("skill", key(t), (t,), {}, seq, pos)
@@ -267,4 +266,4 @@ def simulate(base: str) -> dict:
                     counters[kind] += 1
                     table[counters[kind]] = dict(v, job_id=jid, _key=k)
     return {"dims": dims, "fact": fact, "links": links, "phrases": phrases,
-            "entities": entities, "audit": audit, "rejects": rejects, "last_list": last_list}
+            "entities": entities, "audit": audit, "rejects": rejects}

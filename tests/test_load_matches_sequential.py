@@ -87,4 +87,5 @@ def test_audit_and_rejects(both):
 def test_summary_skill_count(both):
     res, sim = both
     got = {r["job_id"]: r["skill_count"] for r in posting_summary(res.warehouse).collect()}
-    assert got == {j: sim["last_list"].get(j, 0) for j in sim["fact"]}
+    links = Counter(j for j, _ in sim["links"].values())
+    assert got == {j: links[j] for j in sim["fact"]}

@@ -133,3 +133,11 @@ def test_delete(spark, loader):
     assert wh["dim_company"].count() == 1
     deletes = wh["audit_log"].where("operation = 'DELETE'").select("record_id", "details").collect()
     assert [tuple(r) for r in deletes] == [(1, "Job Deleted: Data Engineer")]
+
+
+def test_skill_count_is_the_number_of_links(loader):
+    """A repeated skill has two links, which a later list with that skill keeps."""
+    from hirestar.plans.load import posting_summary
+
+    loader.load([posting(1, skills="a, a"), posting(2, skills="a")])
+    assert [r.skill_count for r in posting_summary(loader.state).collect()] == [2]

@@ -222,10 +222,11 @@ def test_salary_of_zero_is_learned_and_predicted(spark, wh, tmp_path):
     assert all(r["predicted"] is not None for r in got)
 
 
-def test_answers_keep_to_role_and_place(wh, tables):
+def test_answers_keep_to_role_and_place(spark, wh, tables):
     from hirestar.plans.answer import answer_question
 
-    ask = lambda question: answer_question(wh, question).first()["answer"]
+    regions = Feeds(spark, data_dir("sf0.001")).city_regions
+    ask = lambda question: answer_question(wh, question, regions).first()["answer"]
     places = {r["location_id"]: r["country"] for r in wh["dim_location"].collect()}
     roles = {r["role_id"]: r["role_name"] for r in tables["dim_role"]}
     skills = {r["skill_id"]: r["skill_name"] for r in tables["dim_skill"]}
@@ -241,4 +242,6 @@ def test_answers_keep_to_role_and_place(wh, tables):
         answers.add(answer)
     assert len(answers) == 2
     assert ask("Which skills are in demand in Atlantis?") == "No posting names the place Atlantis."
+    assert ask("which skills are in demand in atlantis") == "No posting names the place atlantis."
+    assert ask("Which skills are in demand in New Atlantis?") == "No posting names the place New Atlantis."
     assert ask("What are the top 10 most in-demand skills?").startswith("The most in-demand skills are ")
