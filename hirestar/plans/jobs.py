@@ -468,7 +468,7 @@ def incremental_load(spark, base, batch_size: int = 5000, store_root: str | None
     f = Feeds(spark, base)
     store = run(spark, store_root or scratch_path(spark, "incremental"), f.postings,
                 f.sentiment_results, f.phrase_results, f.entity_results, batch_size)
-    return posting_summary(store.read(store.latest()[1]))
+    return posting_summary(store.read())
 
 
 def write_clustered(spark, base, out_root: str | None = None):
@@ -519,7 +519,7 @@ def stream_load_warehouse(spark, base):
 
     out, ck, root = _stream_dirs(spark, "stream-load")
     store = streaming.load_warehouse_stream(spark, base, base, f"{root}/store", ck)
-    return posting_summary(store.read(store.latest()[1]))
+    return posting_summary(store.read())
 
 
 # ---- graph, estimates, models and retrieval -------------------------------
