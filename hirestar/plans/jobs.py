@@ -226,6 +226,12 @@ def audit_history(spark, base, table_name: str = "Company_Dimension_Table",
     return lookups.audit_history(wh, table_name, start, end)
 
 
+def posting_history(spark, base):
+    from hirestar.plans.history import posting_history as run
+
+    return run(loaded(spark, base).resolved)
+
+
 def apply_deletes(spark, base):
     return _after_deletes(spark, base)[1]
 
@@ -332,6 +338,12 @@ def sql_over_views(spark, base, query: str | None = None):
     return reports.sql_over_views(spark, _wh(spark, base), query)
 
 
+def sql_with_functions(spark, base):
+    from hirestar.plans.sql_functions import sql_with_functions as run
+
+    return run(spark, _wh(spark, base), Feeds(spark, base).postings)
+
+
 def filter_jobs(spark, base, role: str | None = "Data Engineer",
                 work_type: str | None = "Remote", **params):
     return lookups.filter_jobs(_wh(spark, base), role=role, work_type=work_type, **params)
@@ -514,6 +526,13 @@ def stream_skill_demand(spark, base):
     return streaming.skill_demand(spark, base, base, out, ck)
 
 
+def stream_sentiment_by_hour(spark, base):
+    from hirestar.streaming.tone import sentiment_by_hour
+
+    out, ck, _ = _stream_dirs(spark, "stream-tone")
+    return sentiment_by_hour(spark, base, base, out, ck)
+
+
 def stream_load_warehouse(spark, base):
     from hirestar.streaming import jobs as streaming
 
