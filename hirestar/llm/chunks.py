@@ -144,9 +144,8 @@ def recurring(sent_keys: DataFrame) -> DataFrame:
     """``chunk, found``: the fingerprints of each chunk that occur twice or more
     in the corpus, as a list of packed arrays.
 
-    Two different texts of equal fingerprint would also have to share the
-    bucket, which another hash chooses, so the chance of a false match falls as
-    the number of buckets grows with the corpus.
+    Fingerprints have 64 bits: with n different texts, about n * n / 2**65 pairs
+    are expected to match by chance.
     """
     def run(table: pa.Table) -> pa.Table:
         keys, owner = joined(table.column("keys"))

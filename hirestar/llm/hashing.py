@@ -7,6 +7,7 @@ it covers, so prefix sums give the fingerprint of every window of any length.
 
 from __future__ import annotations
 
+import hashlib
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,7 @@ U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BLOCK = 1 << 18
+_LONG_WORD = 256
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -99,7 +101,13 @@ def words(text: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray
         starts, ends = edges[::2], edges[1::2]
         if len(starts):
             sums = prefix_sums(table[text[at:stop]])
-            parts.append((starts + at, ends + at, spans(sums, starts, ends)))
+            marks = spans(sums, starts, ends)
+            # Long words of two letters exist whose polynomials are equal for any base.
+            for i in np.flatnonzero(ends - starts > _LONG_WORD):
+                word = text[at + starts[i]:at + ends[i]]
+                data = (_LOWER[word] if lower else word).tobytes()
+                marks[i] = int.from_bytes(hashlib.blake2b(data, digest_size=8).digest())
+            parts.append((starts + at, ends + at, marks))
         at = stop
     if not parts:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, U64)

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from hirestar.llm.chunks import small_batches
 from hirestar.operators.stage import Stager
@@ -148,7 +148,8 @@ def nearest_by_projection(vectors: DataFrame, queries: DataFrame, k: int = 20, s
     indexed.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     inner product in double precision; ties go to the smaller id, and a query is
     not its own neighbour.  Vectors that are null, zero, of another length than
-    most, or hold null or non-finite components take no part.
+    most, or hold null or non-finite components take no part.  Rows that repeat an
+    id count as one vector, the last in the order of arrays.
     """
     stage = Stager(vectors.sparkSession)
 
@@ -157,9 +158,10 @@ def nearest_by_projection(vectors: DataFrame, queries: DataFrame, k: int = 20, s
                           F.col(vector_col).cast("array<double>").alias("vector"))
                 .where(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x)
                                 & (F.abs(x) < float("inf")))
-                       & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull()))
+                       & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull())
+                .groupBy("id").agg(F.max("vector").alias("vector")))
 
-    every, asked = valid(small_batches(vectors, 10_000)), valid(queries)
+    every, asked = stage(valid(small_batches(vectors, 10_000)), "vectors"), stage(valid(queries), "queries")
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     sizes = (every.groupBy(F.size("vector").alias("width"))
              .agg(F.count("id").alias("n"), F.max(F.sqrt(squares)).alias("longest"))
@@ -185,11 +187,10 @@ def nearest_by_projection(vectors: DataFrame, queries: DataFrame, k: int = 20, s
 
     placed = stage(every.mapInArrow(cell_of, "id long, vector array<double>, cell long"), "cells")
     parts = {r["cell"]: math.ceil(r["count"] / (2 * _CELL)) for r in placed.groupBy("cell").count().collect()}
-    blocks = math.ceil(asked.count() / _QUERIES) or 1
-    split = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])
     keys = ["cell", "part", "block"]
-    indexed = placed.select("id", "vector", "cell", F.pmod(F.xxhash64("id"), split[F.col("cell")]).alias("part"),
-                            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+
+    def by_cell(numbers: dict[int, int]) -> Column:
+        return F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])[F.col("cell")].cast("long")
 
     def route(first: bool):
         """Send queries to the cell nearest to them, or to all others in reach."""
@@ -205,12 +206,23 @@ def nearest_by_projection(vectors: DataFrame, queries: DataFrame, k: int = 20, s
         return run
 
     def search(queries: DataFrame, first: bool) -> DataFrame:
+        """Search the cells that queries are sent to.  Only a cell with more queries than
+        one task should hold is copied, once for each block of them."""
         routed = (queries.mapInArrow(route(first), "id long, vector array<double>, bound double, cell long")
-                  .where(F.col("cell").isin([*parts]))
-                  .select("*", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
-                          F.explode(F.sequence(F.lit(0).cast("long"), split[F.col("cell")].cast("long") - 1))
-                          .alias("part")))
-        return (indexed.groupBy(*keys).cogroup(routed.groupBy(*keys))
+                  .where(F.col("cell").isin([*parts])))
+        blocks = {r["cell"]: math.ceil(r["count"] / _QUERIES) for r in routed.groupBy("cell").count().collect()}
+        if not blocks:
+            return queries.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
+
+        def each(number: Column) -> Column:
+            return F.explode(F.sequence(F.lit(0).cast("long"), number - 1))
+
+        indexed = placed.where(F.col("cell").isin([*blocks])).select(
+            "id", "vector", "cell", F.pmod(F.xxhash64("id"), by_cell(parts)).alias("part"),
+            each(by_cell(blocks)).alias("block"))
+        asking = routed.select("*", F.pmod(F.xxhash64("id"), by_cell(blocks)).alias("block"),
+                               each(by_cell(parts)).alias("part"))
+        return (indexed.groupBy(*keys).cogroup(asking.groupBy(*keys))
                 .applyInArrow(_search(space, k), "query_id long, vec_id long, score double"))
 
     def ranked(found: DataFrame) -> DataFrame:
