@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (HashingTF, IDF, IndexToString, OneHotEncoder, RegexTokenizer,
                                 StringIndexer, VectorAssembler)
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hirestar.plans import views
@@ -88,13 +88,13 @@ def salary_features(wh: Warehouse) -> DataFrame:
 
 
 def predict_salary(spark: SparkSession, wh: Warehouse, model_path: str) -> DataFrame:
-    """Gradient-boosted trees on role, title words, country, work type,
-    experience and skills.
+    """A linear model of the logarithm of 1 + salary on role, title words, country,
+    work type, experience and skills.
 
-    The trees learn the logarithm of 1 + salary from all training rows, so that
-    salaries which the parsing rule reads 1000 times too high weigh little and
-    predictions stay near the typical one.  Saves the model and its hold-out error,
-    with that of the training mean, under ``model_path``.
+    The Huber loss treats large errors like a median does, so salaries that the
+    parsing rule reads 1000 times too high hardly move the others; they stay among
+    the examples.  Saves the model under ``model_path``, with the median error on the
+    held-out postings and that of always guessing the median salary.
     """
     data = salary_features(wh).where("actual is not null").withColumn("log", F.log1p("actual"))
     train = data.where(~holdout())
@@ -108,20 +108,17 @@ def predict_salary(spark: SparkSession, wh: Warehouse, model_path: str) -> DataF
         HashingTF(inputCol="skills", outputCol="skills_v", numFeatures=1024),
         VectorAssembler(inputCols=["role_v", "country_v", "work_v", "title_v", "skills_v",
                                    "exp_min", "exp_max"], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="log", maxIter=40, maxDepth=4,
-                     stepSize=0.1, seed=7),
+        LinearRegression(featuresCol="features", labelCol="log", loss="huber", regParam=0.001),
     ])
     model = pipeline.fit(train)
     out = model.transform(test).select("job_id", "actual", F.expm1("prediction").alias("predicted"))
-    mean, log_mean = train.agg(F.avg("actual"), F.avg("log")).first()
 
-    def error(guess, actual):
-        return F.sqrt(F.avg(F.pow(guess - actual, 2)))
+    def median(column):
+        return F.percentile_approx(column, 0.5, 10_000)
 
-    actual, predicted = F.col("actual"), F.col("predicted")
-    err = out.agg(error(predicted, actual), error(F.lit(mean), actual),
-                  error(F.log1p(predicted), F.log1p(actual)), error(F.lit(log_mean), F.log1p(actual))).first()
+    guess = train.agg(median("actual")).first()[0]
+    err = out.agg(median(F.abs(F.col("predicted") - F.col("actual"))),
+                  median(F.abs(F.lit(guess) - F.col("actual")))).first()
     model.write().save(f"{model_path}/model")
-    _save_metrics(spark, model_path, dict(zip(
-        ("holdout_rmse", "mean_rmse", "holdout_log_rmse", "mean_log_rmse"), err)))
+    _save_metrics(spark, model_path, dict(zip(("holdout_median_error", "median_guess_error"), err)))
     return out

@@ -1,6 +1,7 @@
 """Reports, graph, estimates and retrieval over a loaded sample warehouse,
 checked against direct Python computations on the same tables."""
 
+import json
 import math
 import re
 from collections import Counter, defaultdict
@@ -245,3 +246,13 @@ def test_answers_keep_to_role_and_place(spark, wh, tables):
     assert ask("which skills are in demand in atlantis") == "No posting names the place atlantis."
     assert ask("Which skills are in demand in New Atlantis?") == "No posting names the place New Atlantis."
     assert ask("What are the top 10 most in-demand skills?").startswith("The most in-demand skills are ")
+
+
+def test_salary_model_beats_the_median(spark, tmp_path):
+    from hirestar.plans.ml import predict_salary
+
+    rows = predict_salary(spark, loaded(spark, data_dir("sf0.01")).warehouse, str(tmp_path / "model")).collect()
+    measured = json.loads(spark.read.text(str(tmp_path / "model" / "metrics")).first()[0])
+    assert measured["holdout_median_error"] <= 0.8 * measured["median_guess_error"]
+    error = np.median([abs(r.predicted - r.actual) for r in rows])
+    assert measured["holdout_median_error"] == pytest.approx(error, rel=0.02)
