@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hirestar import schemas
 from hirestar.plans import analytics, deletes, feed, lookups, reports, views
-from hirestar.plans.load import load_warehouse, posting_summary
+from hirestar.plans.load import posting_summary
 from hirestar.plans.warehouse import loaded
 from hirestar.sources.conform import conform_postings
 from hirestar.sources.feeds import Feeds
@@ -237,12 +237,10 @@ def apply_deletes(spark, base):
 
 
 def classify_changes(spark, base):
-    f = Feeds(spark, base)
-    early = f.postings.where(F.col("extracted_at") < F.lit(CHANGE_CUTOFF))
-    before = load_warehouse(spark, early, f.sentiment_results, f.phrase_results,
-                            f.entity_results).warehouse["fact_job"]
-    after = _after_deletes(spark, base)[0]["fact_job"]
-    return deletes.classify_changes(before, after)
+    # A version is accepted or rejected for itself, so the early ones tell which
+    # postings a load of them alone would have had.
+    before = loaded(spark, base).accepted.where(F.col("extracted_at") < F.lit(CHANGE_CUTOFF)).select("job_id").distinct()
+    return deletes.classify_changes(before, _after_deletes(spark, base)[0]["fact_job"])
 
 
 # ---- views and reports -----------------------------------------------------
