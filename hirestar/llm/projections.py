@@ -112,6 +112,9 @@ def _search(space: _Space, k: int):
         if vectors.num_rows and queries.num_rows:
             ids, points = vectors.column("id").to_numpy(), _matrix(vectors.column("vector"))
             leaves, lows, highs = kd_boxes(space.place(points), _LEAF)
+            # Vectors of a leaf lie side by side, so that verifying them copies nothing.
+            cuts = np.cumsum([0] + [len(own) for own in leaves])
+            ids, points = ids[np.concatenate(leaves)], points[np.concatenate(leaves)]
             asked, bounds = _matrix(queries.column("vector")), queries.column("bound").to_numpy()
             gaps = _gaps(space.place(asked, query=True), lows, highs)
             norms = np.linalg.norm(asked, axis=1)
@@ -119,11 +122,13 @@ def _search(space: _Space, k: int):
                 order, at, step = np.argsort(gaps[i]), 0, 4
                 best, scores, worst = np.empty(0, np.int64), np.empty(0), bounds[i]
                 while at < len(order) and gaps[i, order[at]] <= space.reach(worst, norms[i]):
-                    some = np.concatenate([leaves[j] for j in order[at:at + step]])
-                    some = some[ids[some] != key]
+                    some = [slice(cuts[j], cuts[j + 1]) for j in order[at:at + step]]
                     # Row by row, so equal vectors get equal scores.
-                    best = np.concatenate([best, ids[some]])
-                    scores = np.concatenate([scores, (points[some] * asked[i]).sum(1)])
+                    own = np.concatenate([np.einsum("ij,j->i", points[s], asked[i]) for s in some])
+                    found = np.concatenate([ids[s] for s in some])
+                    good = (own >= worst) & (found != key)
+                    best = np.concatenate([best, found[good]])
+                    scores = np.concatenate([scores, own[good]])
                     top = np.lexsort((best, -scores))[:k]
                     best, scores = best[top], scores[top]
                     if len(top) == k:
