@@ -7,6 +7,8 @@ values are written out (``stage``) so the plan and lineage stay short.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, functions as F
 
 from hirestar.operators.stage import Stager
@@ -46,10 +48,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, stage=None,
     raise RuntimeError(f"components have not converged in {max_rounds} rounds")
 
 
+@dataclass(frozen=True)
+class Ranking:
+    """``scores(node, score)``, the summed change that one more application of the
+    equation makes to them, and the number of applications it took."""
+
+    scores: DataFrame
+    change: float
+    rounds: int
+
+
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                      tol: float = 1e-14, max_rounds: int = 2000, steps_per_write: int = 10,
-                      stage=None) -> DataFrame:
-    """``(node, score)``: the fixed point of
+                      bound: float | None = None, max_rounds: int = 2000, steps_per_write: int = 10,
+                      stage=None) -> Ranking:
+    """The fixed point of
     score(v) = (1-d)/N + d * (sum_u score(u) w(u,v)/W(u) + D/N),
     with ``edges(src, dst, weight)`` listing both directions of each
     undirected edge, W(u) the total weight of u and D the summed score of
@@ -60,13 +72,17 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     of them and D = k*s0 is a constant.  The remaining nodes then iterate
     score = c + d * flow(score), a contraction whose plan refers to the
     previous scores once; ``steps_per_write`` steps are chained per written
-    result and iteration stops when the largest change over a write is below
-    ``tol``.
+    result.  The equation is then applied once more to the written scores, and they
+    are returned if that changes them by at most ``bound`` in all.  Without a bound
+    every score is within a millionth of its exact value.  Scores that miss the
+    bound are never returned: after ``max_rounds`` the job fails.
     """
     stage = stage or Stager(nodes.sparkSession)
     n = nodes.count()
     if n == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("score"))
+        return Ranking(nodes.select("node", F.lit(None).cast("double").alias("score")), 0.0, 0)
+    # No score is below (1-d)/N, and the error is at most change/(1-d).
+    bound = bound if bound is not None else 0.5e-6 * (1.0 - damping) ** 2 / n
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     trans = stage(edges.join(out_w, "src")
                   .select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")), "pr-edges")
@@ -76,24 +92,22 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     k = isolated.count()
     s0 = ((1.0 - damping) / n) / (1.0 - damping * k / n)
     const = (1.0 - damping) / n + damping * k * s0 / n
-    scores = stage(linked.select("node", F.lit(1.0 / n).alias("score")), "pr-start")
-    rounds = 0
-    while rounds < max_rounds:
-        current = scores
+
+    def step(scores: DataFrame) -> DataFrame:
+        flow = (trans.join(scores.withColumnRenamed("node", "src"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
+        return (linked.join(flow, "node", "left")
+                .select("node", (F.lit(const) + F.lit(damping)
+                                 * F.coalesce("_in", F.lit(0.0))).alias("score")))
+
+    scores = linked.select("node", F.lit((1.0 - k * s0) / max(n - k, 1)).alias("score"))
+    for rounds in range(steps_per_write, max_rounds + 1, steps_per_write):
         for _ in range(steps_per_write):
-            flow = (trans.join(current.withColumnRenamed("node", "src"), "src")
-                    .groupBy(F.col("dst").alias("node"))
-                    .agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
-            current = (linked.join(flow, "node", "left")
-                       .select("node", (F.lit(const) + F.lit(damping)
-                                        * F.coalesce("_in", F.lit(0.0))).alias("score")))
-        rounds += steps_per_write
-        current = stage(current, f"pr-{rounds}")
-        delta = (current.join(scores.withColumnRenamed("score", "old"), "node")
-                 .agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0])
-        scores = current
-        if delta is None or delta < tol:
-            break
-    else:
-        raise RuntimeError(f"scores have not converged in {max_rounds} steps")
-    return scores.unionByName(isolated.select("node", F.lit(s0).alias("score")))
+            scores = step(scores)
+        scores = stage(scores, f"pr-{rounds}")
+        change = (step(scores).withColumnRenamed("score", "next").join(scores, "node")
+                  .agg(F.coalesce(F.sum(F.abs(F.col("next") - F.col("score"))), F.lit(0.0))).first()[0])
+        if change <= bound:
+            return Ranking(scores.unionByName(isolated.select("node", F.lit(s0).alias("score"))), change, rounds)
+    raise RuntimeError(f"scores still change by {change} after {max_rounds} rounds")

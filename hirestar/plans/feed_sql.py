@@ -246,7 +246,25 @@ select job_id, seq, positive, neutral, negative, sentiment_score,
 from g
 """
 
+ANALYSIS_BACKLOG_SQL = f"""
+with r as (
+  select 'sentiment' as analysis, job_id, seq,
+         error is null and positive is not null and neutral is not null and negative is not null as done
+  from sentiment_results union all
+  select 'phrases', job_id, seq, case when json_valid(payload) then json_type(payload) = 'ARRAY' else false end
+  from phrase_results union all
+  select 'entities', job_id, seq, case when json_valid(payload) then json_type(payload) = 'ARRAY' else false end
+  from entity_results),
+o as (
+  select job_id, seq, analysis, (select count(*) from r where r.job_id = v.job_id and r.seq = v.seq and r.analysis = a.analysis)
+    as attempts
+  from {_VERSIONS} v, (select unnest(['sentiment', 'phrases', 'entities']) as analysis) a
+  where job_description <> '' and (job_id, seq, analysis) not in (select (job_id, seq, analysis) from r where done))
+select *, (row_number() over (partition by analysis order by seq) - 1) // 5 + 1 as request_no from o
+"""
+
 ORACLE_SQL = {
+    "analysis_backlog": ANALYSIS_BACKLOG_SQL,
     "dedupe_deliveries": DEDUPE_DELIVERIES_SQL,
     "salary_bounds": SALARY_BOUNDS_SQL,
     "clean_benefits": CLEAN_BENEFITS_SQL,

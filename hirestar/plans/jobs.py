@@ -9,7 +9,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hirestar import schemas
-from hirestar.plans import analytics, deletes, feed, lookups, reports, views
+from hirestar.plans import analytics, deletes, feed, lookups, market, reports, views
 from hirestar.plans.load import posting_summary
 from hirestar.plans.warehouse import loaded
 from hirestar.sources.conform import conform_postings
@@ -226,6 +226,25 @@ def audit_history(spark, base, table_name: str = "Company_Dimension_Table",
     return lookups.audit_history(wh, table_name, start, end)
 
 
+def analysis_backlog(spark, base, texts_per_request: int = 5):
+    from hirestar.plans.accounts import analysis_backlog as run
+
+    f = Feeds(spark, base)
+    return run(f.postings, f.sentiment_results, f.phrase_results, f.entity_results, texts_per_request)
+
+
+def reconcile_load(spark, base):
+    from hirestar.plans.accounts import reconcile_load as run
+
+    return run(Feeds(spark, base).postings, loaded(spark, base))
+
+
+def open_postings_by_day(spark, base):
+    from hirestar.plans.accounts import open_postings_by_day as run
+
+    return run(loaded(spark, base).accepted, Feeds(spark, base).delete_requests)
+
+
 def posting_history(spark, base):
     from hirestar.plans.history import posting_history as run
 
@@ -411,6 +430,18 @@ def skill_pairs(spark, base, k: int = 20):
     return analytics.skill_pairs(_wh(spark, base), k)
 
 
+def suspect_salaries(spark, base, factor: int = 20):
+    return market.suspect_salaries(_wh(spark, base), factor)
+
+
+def sector_hiring(spark, base):
+    return market.sector_hiring(_wh(spark, base))
+
+
+def market_cube(spark, base):
+    return market.market_cube(_wh(spark, base))
+
+
 # ---- text analysis ---------------------------------------------------------
 def _descriptions(spark, base):
     return (Feeds(spark, base).postings.dropDuplicates(["seq"])
@@ -460,6 +491,13 @@ def enrich_and_load(spark, base, k: int = 10):
     return annotation_summary(result.warehouse)
 
 
+def evaluate_offline_analysis(spark, base, k: int = 10):
+    from hirestar.plans.agreement import evaluate_offline_analysis as run
+
+    f = Feeds(spark, base)
+    return run(f.postings, f.sentiment_results, f.phrase_results, f.entity_results, _analyst(spark, base, k))
+
+
 def enrich_batched(spark, base, batch_size: int = 5):
     from hirestar.operators.batched import LexiconScorer, enrich_batched as run
 
@@ -558,6 +596,13 @@ def skill_rank(spark, base):
     return run(_wh(spark, base), stage=_stager(spark))
 
 
+def skill_rank_exact(spark, base, bound: float = 1e-10):
+    """Scores that the score's own equation, applied once, changes by at most ``bound`` in all."""
+    from hirestar.plans.graph import skill_rank as run
+
+    return run(_wh(spark, base), bound=bound, stage=_stager(spark))
+
+
 def approx_distinct_companies(spark, base):
     from hirestar.plans.approx import approx_distinct_companies as run
 
@@ -604,6 +649,14 @@ def similar_postings(spark, base, question: str | None = None, k: int = 10):
     return run(spark, wh, Feeds(spark, base).stopwords, question, k)
 
 
+def build_search_index(spark, base, path: str | None = None):
+    """Index the descriptions by term under ``path``, by default a new scratch folder."""
+    from hirestar.plans.search_index import build_search_index as run
+    from hirestar.session import scratch_path
+
+    return run(_wh(spark, base), Feeds(spark, base).stopwords, path or scratch_path(spark, "search-index"))
+
+
 def near_duplicate_postings(spark, base, threshold: float = 0.7):
     from hirestar.plans.retrieval import near_duplicate_postings as run
 

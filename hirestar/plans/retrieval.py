@@ -13,23 +13,34 @@ def _terms(col: str) -> F.Column:
     return F.transform(F.regexp_extract_all(F.col(col), F.lit(TERM), 0), lambda w: F.lower(w))
 
 
+def _without(terms: DataFrame, stopwords: DataFrame) -> DataFrame:
+    return terms.join(stopwords.select(F.lower("word").alias("term")).distinct(), "term", "left_anti")
+
+
+def description_terms(described: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """``job_id, term``: each word of each description, stop words removed."""
+    return _without(described.select("job_id", F.explode(_terms("job_description")).alias("term")), stopwords)
+
+
+def question_terms(spark: SparkSession, question: str, stopwords: DataFrame) -> DataFrame:
+    """``term``: each word of the question, stop words removed."""
+    asked = spark.createDataFrame([(question,)], "q string")
+    return _without(asked.select(F.explode(_terms("q")).alias("term")), stopwords)
+
+
 def similar_postings(spark: SparkSession, wh: Warehouse, stopwords: DataFrame, question: str,
                      k: int = 10) -> DataFrame:
     """The ``k`` postings whose descriptions best match ``question`` by TF-IDF
     cosine (weight = count * ln(N/df), stop words removed): ``rank, job_id,
     score``.  Only postings sharing a term with the question are scored."""
-    stop = stopwords.select(F.lower("word").alias("term")).distinct()
-    docs = (wh["fact_job"].where(F.length("job_description") > 0)
-            .select("job_id", F.explode(_terms("job_description")).alias("term"))
-            .join(stop, "term", "left_anti"))
-    n_docs = wh["fact_job"].where(F.length("job_description") > 0).count()
+    described = wh["fact_job"].where(F.length("job_description") > 0)
+    docs = description_terms(described, stopwords)
+    n_docs = described.count()
     tf = docs.groupBy("job_id", "term").agg(F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weights = (tf.join(df, "term")
                .withColumn("w", F.col("tf") * F.log(F.lit(float(max(n_docs, 1))) / F.col("df"))))
-    q = (spark.createDataFrame([(question,)], "q string")
-         .select(F.explode(_terms("q")).alias("term"))
-         .join(stop, "term", "left_anti").groupBy("term").agg(F.count(F.lit(1)).alias("qtf"))
+    q = (question_terms(spark, question, stopwords).groupBy("term").agg(F.count(F.lit(1)).alias("qtf"))
          .join(df, "term")
          .withColumn("qw", F.col("qtf") * F.log(F.lit(float(max(n_docs, 1))) / F.col("df"))))
     q_norm = q.agg(F.sqrt(F.sum(F.col("qw") * F.col("qw")))).first()[0]

@@ -10,7 +10,11 @@ with d as (
   from fact_job f left join dim_company c using (company_id) left join dim_location l using (location_id)
   left join dim_role r using (role_id) left join dim_portal p using (portal_id) left join dim_date t using (date_id)),
 s as (select d.*, k.job_skill_id, k.skill_id, n.skill_name from d join job_skill k using (job_id) join dim_skill n using (skill_id)),
-v as (select distinct on (seq) * from postings where seq not in (select seq from rejects))
+v as (select distinct on (seq) * from postings where seq not in (select seq from rejects)),
+changes as (select (moment at time zone 'UTC')::date as day, kind from (
+  select *, lag(kind, 1, 1) over (partition by job_id order by moment, kind) as before from (
+    select job_id, extracted_at as moment, 0 as kind from v union all
+    select job_id, requested_at, 1 from delete_requests where job_id is not null)) where kind <> before)
 """
 _PAY = "avg(salary_min)::double as avg_salary_min, avg(salary_max)::double as avg_salary_max"
 _LABELS = """avg(sentiment_score)::double as avg_sentiment_score,
@@ -107,4 +111,29 @@ WAREHOUSE_SQL = {name: _DETAILS + statement for name, statement in {
         from (select distinct job_id from v where extracted_at < timestamptz '2024-07-01 00:00:00+00') a
         full join (select job_id from fact_job where job_id not in (
           select job_id from delete_requests where job_id is not null)) b on a.job_id = b.job_id""",
+    "suspect_salaries": """select job_id, role_name, salary_max, role_median from d join (
+          select role_id, median(salary_max::double) as role_median from d group by role_id) using (role_id)
+        where salary_max > 20 * role_median::decimal(21,3) or salary_max * 20 < role_median::decimal(21,3)""",
+    "sector_hiring": """select case when json_valid(company_profile) then case when json_type(company_profile, '$.Sector') = 'VARCHAR'
+          then json_extract_string(company_profile, '$.Sector') end end as sector, count(distinct company_id) as company_count,
+          count(*) as job_count, median(salary_max::double) as median_salary_max
+        from d join (select company_id, company_profile from dim_company) using (company_id) group by 1""",
+    "market_cube": """select concat_ws(',', case when grouping(role_id) = 0 then 'role_id' end,
+          case when grouping(country) = 0 then 'country' end, case when grouping(work_type) = 0 then 'work_type' end,
+          case when grouping(first_day) = 0 then 'month' end) as grouped_by, role_id,
+          case when grouping(role_id) = 0 then any_value(role_name) end as role_name, country, work_type, first_day as month,
+          count(*) as job_count, count(distinct company_id) as company_count, median(salary_max::double) as median_salary_max
+        from (select * exclude (month), date_trunc('month', full_date)::date as first_day from d)
+        group by cube (role_id, country, work_type, first_day)""",
+    "reconcile_load": """select (extracted_at at time zone 'UTC')::date as extract_date, sum(copies)::bigint as delivered,
+          sum(copies - 1)::bigint as repeated, count(*) filter (bad) as rejected, count(*) filter (not bad and place = 1) as inserted,
+          count(*) filter (not bad and place > 1) as updated
+        from (select *, row_number() over (partition by job_id, bad order by seq) as place from (
+          select job_id, seq, extracted_at, count(*) as copies, seq in (select seq from rejects) as bad
+          from postings group by all)) group by 1""",
+    "open_postings_by_day": """select day::date as day, coalesce(opened, 0) as opened, coalesce(closed, 0) as closed,
+          sum(coalesce(opened, 0) - coalesce(closed, 0)) over (order by day)::bigint as open_at_end
+        from (select unnest(range(min(day), max(day) + interval 1 day, interval 1 day)) as day from changes)
+        left join (select day, count(*) filter (kind = 0) as opened, count(*) filter (kind = 1) as closed from changes group by day)
+        using (day)""",
 }.items()}
