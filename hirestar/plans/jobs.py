@@ -226,6 +226,17 @@ def audit_history(spark, base, table_name: str = "Company_Dimension_Table",
     return lookups.audit_history(wh, table_name, start, end)
 
 
+def withdraw_delivery(spark, base, start: _dt.datetime = CHANGE_CUTOFF,
+                      end: _dt.datetime = CHANGE_CUTOFF + _dt.timedelta(days=7)):
+    """What each posting shows once the versions extracted in the period are taken back."""
+    from hirestar.plans.withdraw import withdraw_delivery as run, withdrawal_summary
+
+    f = Feeds(spark, base)
+    result, report = run(spark, loaded(spark, base), f.postings,
+                         [f.sentiment_results, f.phrase_results, f.entity_results], start, end)
+    return withdrawal_summary(result.warehouse, report)
+
+
 def analysis_backlog(spark, base, texts_per_request: int = 5):
     from hirestar.plans.accounts import analysis_backlog as run
 

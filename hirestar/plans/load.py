@@ -124,6 +124,26 @@ def _checked_versions(postings: DataFrame, sentiment_results: DataFrame,
             }))
 
 
+def dimension_inputs(accepted: DataFrame) -> dict[str, tuple[DimensionSpec, DataFrame, list[str]]]:
+    """For each dimension how it merges, its occurrences in the accepted versions, and
+    the columns of their order."""
+    tokens = (accepted.where(F.col("skill_tokens").isNotNull())
+              .select("job_id", "seq", F.posexplode("skill_tokens").alias("pos", "skill_name"))
+              .select("job_id", "seq", (F.col("pos") + 1).cast("int").alias("position"),
+                      "skill_name", F.lit(None).cast("string").alias("skill_category")))
+    return {
+        "dim_company": (COMPANY, accepted.select("company_name", "company_size",
+                                                 "company_profile", "seq"), ["seq"]),
+        "dim_location": (LOCATION, accepted.select("city", "country", "latitude", "longitude",
+                                                   "seq"), ["seq"]),
+        "dim_role": (ROLE, accepted.select("role_name", "seq"), ["seq"]),
+        "dim_portal": (PORTAL, accepted.select("portal_name", "seq"), ["seq"]),
+        "dim_date": (DATE, accepted.where(F.col("posting_date").isNotNull())
+                     .select(F.col("posting_date").alias("full_date"), "seq"), ["seq"]),
+        "dim_skill": (SKILL, tokens, ["seq", "position"]),
+    }
+
+
 def apply_batch(spark: SparkSession, state: Warehouse, postings: DataFrame,
                 sentiment_results: DataFrame, phrase_results: DataFrame,
                 entity_results: DataFrame, changed_by: str = "loader",
@@ -147,10 +167,8 @@ def apply_batch(spark: SparkSession, state: Warehouse, postings: DataFrame,
     accepted = checked.where(F.size("reasons") == 0).drop("reasons")
     replies = accepted.select(*REPLY_COLUMNS) if fill is None else stage(fill(accepted), "replies")
 
-    tokens = (accepted.where(F.col("skill_tokens").isNotNull())
-              .select("job_id", "seq", F.posexplode("skill_tokens").alias("pos", "skill_name"))
-              .select("job_id", "seq", (F.col("pos") + 1).cast("int").alias("position"),
-                      "skill_name", F.lit(None).cast("string").alias("skill_category")))
+    dim_inputs = dimension_inputs(accepted)
+    tokens = dim_inputs["dim_skill"][1]
     phrase_lists = replies.where(payloads.is_array("phrase_payload")).select("job_id", "seq")
     phrase_elems = (replies.where(payloads.is_array("phrase_payload"))
                     .select("job_id", "seq", F.posexplode(payloads.parse_phrases("phrase_payload"))
@@ -167,17 +185,6 @@ def apply_batch(spark: SparkSession, state: Warehouse, postings: DataFrame,
                             F.col("e.entity").alias("entity_name"),
                             F.col("e.type").alias("entity_type"),
                             payloads.confidence_value(F.col("e.confidence")).alias("confidence")))
-    dim_inputs = {
-        "dim_company": (COMPANY, accepted.select("company_name", "company_size",
-                                                 "company_profile", "seq"), ["seq"]),
-        "dim_location": (LOCATION, accepted.select("city", "country", "latitude", "longitude",
-                                                   "seq"), ["seq"]),
-        "dim_role": (ROLE, accepted.select("role_name", "seq"), ["seq"]),
-        "dim_portal": (PORTAL, accepted.select("portal_name", "seq"), ["seq"]),
-        "dim_date": (DATE, accepted.where(F.col("posting_date").isNotNull())
-                     .select(F.col("posting_date").alias("full_date"), "seq"), ["seq"]),
-        "dim_skill": (SKILL, tokens, ["seq", "position"]),
-    }
 
     # Independent steps run as concurrent Spark jobs: the six dimension
     # merges and the phrase and entity syncs only read the accepted versions.
