@@ -9,6 +9,7 @@ and SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -42,6 +43,29 @@ RULES = (
 _SPANS = "array<struct<start:bigint,place:int,kind:string,end:bigint>>"
 
 
+def _in_blocks(items: Column, start: Column, enter: Callable, add: Callable, size: int = 256) -> Column:
+    """Fold ``items`` with ``add``, and return what each block of ``size`` items ended with.
+
+    ``enter(state, block)`` gives the state that a block begins with, from the one that
+    the block before it ended with.  A list or text that grows in the state is copied for
+    every item, so it should be begun anew in each block; then the cost of a text follows
+    the number of its findings.
+    """
+    def cut(whole: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(size)), lambda i: i <= F.size(whole))
+        return F.transform(starts, lambda i: F.slice(whole, i, size))
+
+    # As an array's only element the items are computed once, not for every block.
+    blocks = F.flatten(F.transform(F.array(items), cut))
+    begin = F.struct(start.alias("last"), F.slice(F.array(start), 1, 0).alias("ends"))
+
+    def block_end(state: Column, block: Column) -> Column:
+        return F.struct(F.aggregate(block, enter(state["last"], block), add).alias("last"),
+                        F.concat(state["ends"], F.array(state["last"])).alias("ends"))
+
+    return F.aggregate(blocks, begin, block_end, lambda state: F.concat(state["ends"], F.array(state["last"])))
+
+
 def _spans(text: Column, rule: Rule, place: int) -> Column:
     """``start, place, kind, end`` of each finding, counted in code points.
 
@@ -54,7 +78,6 @@ def _spans(text: Column, rule: Rule, place: int) -> Column:
     between = F.transform(F.split(text, rule.pattern, -1), F.length)
     steps = F.arrays_zip(between.alias("gap"), lengths.alias("size"), judged.alias("own"))
     empty = F.array().cast(_SPANS)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("found"))
 
     def add(state: Column, step: Column) -> Column:
         begin = state["at"] + step["gap"]
@@ -65,7 +88,9 @@ def _spans(text: Column, rule: Rule, place: int) -> Column:
                                                 F.concat(state["found"], F.array(one)))
                         .otherwise(state["found"]).alias("found"))
 
-    return F.aggregate(steps, start, add, lambda state: state["found"])
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("found"))
+    ends = _in_blocks(steps, start, lambda last, _: F.struct(last["at"].alias("at"), empty.alias("found")), add)
+    return F.flatten(F.transform(ends, lambda state: state["found"]))
 
 
 def scan_blobs(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
@@ -114,8 +139,8 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None,
     known = fresh if ledger is None else ledger.select(*fresh.columns).unionByName(fresh)
     kinds = F.create_map(*[F.lit(x) for r in rules for x in (r.kind, r.version)])
     by_blob = (known.where((F.size("findings") > 0) & (kinds[F.col("kind")] == F.col("version")))
-               .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(
-                   F.collect_list("findings")))).alias("spans")))
+               .dropDuplicates(["blob", "kind"])
+               .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("findings"))).alias("spans")))
     findings = paths.join(by_blob, "blob", "left").select(
         F.col("id").alias(id_col), "blob",
         F.coalesce("spans", F.array().cast(
@@ -124,15 +149,25 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None,
 
 
 def redact(text: Column, spans: Column, mark: str = "[removed]") -> Column:
-    """``text`` with each finding replaced by ``mark``; overlapping ones count as one."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("done"))
-
-    def replace(state: Column, span: Column) -> Column:
-        between = F.substring(text, (state["at"] + 1).cast("int"),
-                              (span["start"] - state["at"]).cast("int"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < state["at"], state["done"])
-                        .otherwise(F.concat(state["done"], between, F.lit(mark))).alias("done"))
-
-    return F.aggregate(spans, start, replace, lambda state: F.concat(
-        state["done"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text))))
+    """``text`` with each finding replaced by ``mark``; overlapping ones count as one.
+
+    Each block of findings cuts its own stretch out of the text, and its findings are
+    cut from that.
+    """
+    def state(at: Column, begin: Column, stretch: Column, done: Column) -> Column:
+        return F.struct(at.alias("at"), begin.alias("begin"), stretch.alias("stretch"), done.alias("done"))
+
+    def enter(last: Column, block: Column) -> Column:
+        reach = F.array_max(F.transform(block, lambda span: span["end"])) - last["at"]
+        return state(last["at"], last["at"], F.substring(text, (last["at"] + 1).cast("int"), reach.cast("int")), F.lit(""))
+
+    def replace(now: Column, span: Column) -> Column:
+        between = F.substring(now["stretch"], (now["at"] - now["begin"] + 1).cast("int"),
+                              (span["start"] - now["at"]).cast("int"))
+        return state(F.greatest(now["at"], span["end"]), now["begin"], now["stretch"],
+                     F.when(span["start"] < now["at"], now["done"]).otherwise(F.concat(now["done"], between, F.lit(mark))))
+
+    zero = F.lit(0).cast("bigint")
+    ends = _in_blocks(spans, state(zero, zero, F.lit(""), F.lit("")), enter, replace)
+    rest = F.substring(text, (F.element_at(ends, -1)["at"] + 1).cast("int"), F.length(text))
+    return F.concat(F.array_join(F.transform(ends, lambda end: end["done"]), ""), rest)

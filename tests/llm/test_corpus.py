@@ -146,6 +146,25 @@ def test_secrets_and_ledger(spark, nothing):
     assert ledger.scan_versions(nothing)[0].count() == 0
 
 
+def test_texts_with_very_many_secrets(spark):
+    """Positions and redaction equal a plain scan, across the blocks in which findings are gathered."""
+    # Checksums and keys made up for the test.
+    word = ["%032x" % (7 ** 40), "é word", "token=ab", "secret: " + "k" * 9, "AKIA" + "Q" * 14, "token=" + "%040x" % (3 ** 90)]
+    texts = [" ".join(word[i * i % 7 % 6] for i in range(n)) for n in (0, 1, 255, 256, 257, 20000)]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(1, texts[1])], "doc_id long, text string")
+    found, _ = ledger.scan_versions(docs)
+    clean = docs.distinct().join(found.distinct(), "doc_id").select("doc_id", "spans", ledger.redact(F.col("text"), F.col("spans")).alias("t"))
+    rows = {r.doc_id: r for r in clean.collect()}
+    for i, text in enumerate(texts):
+        want = sorted((m.start(), place, rule.kind, m.end()) for place, rule in enumerate(ledger.RULES)
+                      for m in re.finditer(rule.pattern, text) if len(m.group(rule.group)) >= rule.least)
+        pieces, at = [], 0
+        for start, _, _, end in want:
+            pieces += [text[at:start], "[removed]"] if start >= at else []
+            at = max(at, end)
+        assert [tuple(s) for s in rows[i].spans] == want and rows[i].t == "".join(pieces) + text[at:]
+
+
 def test_packing_covers_every_token_once(docs, nothing):
     from tokenizers import Tokenizer
 
