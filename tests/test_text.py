@@ -10,7 +10,7 @@ from collections import defaultdict
 
 import pytest
 
-from hirestar.operators.text import key_phrases, text_entities, text_sentiment
+from hirestar.operators.text import _by_document, key_phrases, text_entities, text_sentiment
 
 DOCS = [
     (1, 1, "Data engineering at Acme Corp: build data pipelines, data quality and ETL tooling."),
@@ -122,3 +122,14 @@ def test_sentiment_shares(spark, docs):
     assert abs(r["negative"] - n / (p + n + 1)) < 1e-12
     assert r["model_label"] == "Positive"
     assert rows[1]["model_label"] == "Neutral" and str(rows[1]["sentiment_score"]) == "1.0000"
+
+
+def test_long_texts_are_dealt_to_more_tasks(spark, monkeypatch):
+    """The words of a task are sorted in memory, so tasks follow the length of the texts."""
+    docs = spark.createDataFrame([(i, i, f"quick tests of part {i % 7} and the parser, " * 5) for i in range(60)],
+                                 "job_id long, seq long, text string")
+    stop = spark.createDataFrame([("the",), ("and",), ("of",)], "word string")
+    phrases = key_phrases(docs, stop).collect()
+    monkeypatch.setattr("hirestar.operators.text.TASK_CHARS", 1000)
+    assert _by_document(docs, ["job_id", "seq"], "text").rdd.getNumPartitions() >= 10
+    assert sorted(key_phrases(docs, stop).collect()) == sorted(phrases)
