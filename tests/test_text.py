@@ -129,7 +129,9 @@ def test_long_texts_are_dealt_to_more_tasks(spark, monkeypatch):
     docs = spark.createDataFrame([(i, i, f"quick tests of part {i % 7} and the parser, " * 5) for i in range(60)],
                                  "job_id long, seq long, text string")
     stop = spark.createDataFrame([("the",), ("and",), ("of",)], "word string")
-    phrases = key_phrases(docs, stop).collect()
+    names = spark.createDataFrame([("parser", "Thing")], "name string, entity_type string")
+    phrases, entities = key_phrases(docs, stop).collect(), text_entities(docs, names).collect()
     monkeypatch.setattr("hirestar.operators.text.TASK_CHARS", 1000)
     assert _by_document(docs, ["job_id", "seq"], "text").rdd.getNumPartitions() >= 10
     assert sorted(key_phrases(docs, stop).collect()) == sorted(phrases)
+    assert sorted(text_entities(docs, names).collect()) == sorted(entities)
