@@ -55,6 +55,15 @@ def test_assign_keys_matches_row_order(spark):
         assert {r["id"]: r["key"] for r in out.collect()} == want
 
 
+def test_large_tables_are_sorted_once_for_their_keys(spark):
+    """Only the sizes of the ranges go through a window, not the rows."""
+    df = spark.range(1000).select("id", F.col("id").alias("seq"))
+    out, _ = assign_keys(df, ["seq", "id"], "key", rows_per_bucket=100)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
+    assert [r.key for r in out.orderBy("id").collect()] == list(range(1, 1001))
+
+
 def test_per_key_running_matches_windows(spark):
     # One hot key with most rows, a null key, and null values to fill over.
     rows = [(1, s, None if s % 4 else f"w{s}") for s in range(1, 80)]
