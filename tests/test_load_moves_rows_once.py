@@ -7,8 +7,9 @@ from contextlib import redirect_stdout
 import pytest
 
 from hirestar import schemas
-from hirestar.plans.load import PHRASES, _checked_versions
+from hirestar.operators.stage import Stager
 from hirestar.operators.sync import sync_children
+from hirestar.plans.load import PHRASES, Warehouse, _checked_versions, apply_batch
 
 
 @pytest.fixture
@@ -56,3 +57,28 @@ def test_child_rows_need_few_exchanges(spark, large_tables):
     assert sorted(map(tuple, table.select("phrase_id", "phrase", "source_field").collect())) == [
         (1, "good pay", "Title"), (2, "remote", "Title")]
     assert len(moved) <= 10
+
+
+def test_texts_are_written_only_with_the_fact(spark):
+    # Two versions of a posting made up for the test; the second is rejected for its reply.
+    first = dict(job_id=1, seq=1, company="Ada", location="Rome", country="Italy", role="Cook", job_portal="Web",
+                 job_description="Cook well.", benefits="{'Meals'}")
+    rows = [first, first | {"seq": 2, "job_description": "Not this one.", "benefits": None}]
+    tables = {name: spark.createDataFrame([], schemas.RAW[name])
+              for name in ("postings", "sentiment_results", "phrase_results", "entity_results")}
+    names = schemas.POSTINGS.fieldNames()
+    tables["postings"] = spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows],
+                                               ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.POSTINGS))
+    reply = tables["phrase_results"].schema.fieldNames()
+    tables["phrase_results"] = spark.createDataFrame(
+        [tuple({"job_id": 1, "seq": 2, "payload": "not JSON"}.get(c) for c in reply)],
+        ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tables["phrase_results"].schema))
+    stage, written = Stager(spark), {}
+
+    def write(df, name):
+        written[name] = df.columns
+        return stage(df, name)
+
+    fact = apply_batch(spark, Warehouse.empty(spark), *tables.values(), stage=write).warehouse["fact_job"]
+    assert [tuple(r) for r in fact.select("job_id", "job_description", "benefits").collect()] == [(1, "Cook well.", "Meals")]
+    assert [name for name, columns in written.items() if "job_description" in columns] == ["fact"]
