@@ -3,6 +3,7 @@
 import io
 from contextlib import redirect_stdout
 
+from hirestar.plans.ml import learn_sentiment_classifier
 from hirestar.plans.retrieval import near_duplicate_postings
 
 
@@ -38,3 +39,21 @@ def test_near_copies_are_found_without_moving_their_shingles(spark):
         (1, 2, 1.0), (1, 3, round(58 / 59, 6)), (2, 3, round(58 / 59, 6))]
     moved += _moved(pairs)
     assert moved and not [m for m in moved if "shingles" in m]
+
+
+def test_training_reads_the_feed_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    # Descriptions made up for the test.
+    rows = [(i, i, "good kind team" if i % 2 else "rigid harsh rules") for i in range(1, 61)]
+    postings = spark.createDataFrame(spark.sparkContext.parallelize(rows).map(counted),
+                                     "job_id long, seq long, job_description string")
+    replies = spark.createDataFrame([(i, i, None, i, "Positive" if i % 2 else "Negative") for i in range(1, 61)],
+                                    "job_id long, seq long, error string, received_at long, label string")
+    found = learn_sentiment_classifier(spark, postings, replies, str(tmp_path / "model")).collect()
+    assert found and all(r.label == r.predicted for r in found)
+    assert read.value == len(rows)
