@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from hirestar import schemas
 from hirestar.functions import payloads
@@ -14,6 +14,9 @@ from hirestar.functions.text import clean_benefits, is_blank, norm_key
 from hirestar.operators.upsert import last_non_null
 from hirestar.plans.replies import latest_payload
 
+# Columns in which NaN means that the value is missing.
+COORDINATES = ("latitude", "longitude")
+
 
 def dedupe_deliveries(postings: DataFrame) -> DataFrame:
     """One row per delivered version: repeated deliveries (same seq, and so
@@ -117,31 +120,43 @@ def latest_postings(postings: DataFrame) -> DataFrame:
         F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("version_count"))
 
 
+def _distinct_key(name: str, kind) -> F.Column:
+    """A short binary value that differs where the column's values do."""
+    c = F.col(name)
+    if isinstance(kind, T.DoubleType):
+        c = F.when(c == 0, F.lit(0.0)).when(~F.isnan(c) | (name not in COORDINATES), c)  # -0.0 equals 0.0
+    elif isinstance(kind, T.TimestampType):
+        c = F.unix_micros(c)  # local times repeat when clocks are put back
+    text = c.cast("string")
+    return F.when(F.octet_length(text) < 32, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
+
+
 def data_quality_report(postings: DataFrame) -> DataFrame:
     """Per column: rows, NULLs (NaN counts as NULL for coordinates), blank
-    strings and exact distinct non-NULL values, in one pass over the feed."""
+    strings and exact distinct non-NULL values.
+
+    Distinct values are found as rows of column and value, long texts by their
+    SHA-256 digest, so that a task never holds the texts themselves.
+    """
     fields = postings.schema.fields
     aggs = []
     for f in fields:
         c = F.col(f.name)
-        missing = c.isNull()
-        if f.name in ("latitude", "longitude"):
-            missing = missing | F.isnan(c)
-            distinct_of = F.when(~F.isnan(c), c)
-        else:
-            distinct_of = c
-        is_string = f.dataType == schemas.S
+        missing = c.isNull() | F.isnan(c) if f.name in COORDINATES else c.isNull()
         aggs += [F.count(F.when(missing, 1)).alias(f"{f.name}__null"),
-                 (F.count(F.when(is_blank(c), 1)) if is_string else F.lit(0).cast("bigint"))
-                 .alias(f"{f.name}__blank"),
-                 F.count_distinct(distinct_of).alias(f"{f.name}__distinct")]
-    wide = postings.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
-    stack = ", ".join(f"'{f.name}', `{f.name}__null`, `{f.name}__blank`, `{f.name}__distinct`"
-                      for f in fields)
-    return wide.selectExpr(
-        f"stack({len(fields)}, {stack}) as (column_name, null_count, blank_count, distinct_count)",
-        "_rows as row_count").select("column_name", "row_count", "null_count", "blank_count",
-                                     "distinct_count")
+                 (F.count(F.when(is_blank(c), 1)) if f.dataType == schemas.S else F.lit(0).cast("bigint"))
+                 .alias(f"{f.name}__blank")]
+    wide = postings.agg(F.count(F.lit(1)).alias("row_count"), *aggs)
+    stack = ", ".join(f"'{f.name}', `{f.name}__null`, `{f.name}__blank`" for f in fields)
+    counts = wide.selectExpr(f"stack({len(fields)}, {stack}) as (column_name, null_count, blank_count)", "row_count")
+    values = postings.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("place"), _distinct_key(f.name, f.dataType).alias("value"))
+        for i, f in enumerate(fields)])).alias("one")).select("one.*").where("value is not null")
+    names = F.array(*[F.lit(f.name) for f in fields])
+    distinct = (values.distinct().groupBy("place").agg(F.count(F.lit(1)).alias("distinct_count"))
+                .select(F.get(names, F.col("place")).alias("column_name"), "distinct_count"))
+    return counts.join(distinct, "column_name", "left").select(
+        "column_name", "row_count", "null_count", "blank_count", F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"))
 
 
 def portal_freshness(postings: DataFrame, stale_days: int = 30) -> DataFrame:

@@ -3,6 +3,7 @@
 import io
 from contextlib import redirect_stdout
 
+from hirestar.plans.feed import data_quality_report
 from hirestar.plans.ml import learn_sentiment_classifier
 from hirestar.plans.retrieval import near_duplicate_postings
 
@@ -57,3 +58,14 @@ def test_training_reads_the_feed_once(spark, tmp_path):
     found = learn_sentiment_classifier(spark, postings, replies, str(tmp_path / "model")).collect()
     assert found and all(r.label == r.predicted for r in found)
     assert read.value == len(rows)
+
+
+def test_profile_counts_distinct_values_without_holding_texts(spark):
+    long = "x" * 500
+    # Values made up for the test.
+    rows = spark.createDataFrame([(1, long, 0.0, 0.0), (2, long + "y", -0.0, float("nan")), (3, " ", float("nan"), None), (3, None, None, 1.5)],
+                                 "job_id long, company string, pay double, latitude double")
+    report = data_quality_report(rows)
+    assert {tuple(r) for r in report.collect()} == {
+        ("job_id", 4, 0, 0, 3), ("company", 4, 1, 1, 3), ("pay", 4, 1, 0, 2), ("latitude", 4, 2, 0, 2)}
+    assert not [m for m in _moved(report) if "company#" in m]
