@@ -3,9 +3,11 @@
 import io
 from contextlib import redirect_stdout
 
+from hirestar.operators.stage import Stager
 from hirestar.plans.feed import data_quality_report
 from hirestar.plans.ml import learn_sentiment_classifier
 from hirestar.plans.retrieval import near_duplicate_postings
+from hirestar.plans.search_index import _weighted_terms
 
 
 def _plan(df):
@@ -42,6 +44,16 @@ def test_near_copies_are_found_without_moving_their_shingles(spark):
     assert moved and not [m for m in moved if "shingles" in m]
 
 
+def test_index_moves_texts_once_and_terms_once(spark):
+    described = _described(spark, ["Bake bread, bake cakes", "Bake bread"])
+    # Written, so that the planner knows how short the list is.
+    stopwords = Stager(spark)(spark.createDataFrame([("and",)], "word string"), "stopwords")
+    terms = _weighted_terms(described, stopwords, 2)
+    assert len(_moved(terms)) == 2
+    assert [(r.term, r.job_id, r.term_count, round(r.weight, 6)) for r in terms.collect()] == [
+        ("bake", 1, 2, 0.0), ("bake", 2, 1, 0.0), ("bread", 1, 1, 0.0), ("bread", 2, 1, 0.0), ("cakes", 1, 1, 1.0)]
+
+
 def test_training_reads_the_feed_once(spark, tmp_path):
     read = spark.sparkContext.accumulator(0)
 
