@@ -9,7 +9,7 @@ import pytest
 from hirestar import schemas
 from hirestar.operators.stage import Stager
 from hirestar.operators.sync import sync_children
-from hirestar.plans.load import PHRASES, Warehouse, _checked_versions, apply_batch
+from hirestar.plans.load import PHRASES, Warehouse, _checked_versions, _fact_texts, apply_batch
 
 
 @pytest.fixture
@@ -39,6 +39,12 @@ def test_texts_of_versions_move_once(spark, large_tables):
     assert len([n for n in _exchanges(_checked_versions(*tables)) if n >= whole]) == 1
 
 
+def test_texts_stay_in_place_to_leave_out_rejected_versions(spark, large_tables):
+    postings = spark.createDataFrame(spark.sparkContext.emptyRDD(), schemas.POSTINGS)
+    rejected = spark.createDataFrame(spark.sparkContext.parallelize([(1, 2)]), "job_id bigint, seq bigint")
+    assert _exchanges(_fact_texts(postings, rejected)) == []
+
+
 def test_child_rows_need_few_exchanges(spark, large_tables):
     current = spark.createDataFrame(spark.sparkContext.emptyRDD(), schemas.WAREHOUSE["job_phrase"])
     lists = spark.createDataFrame(spark.sparkContext.parallelize([(1, 1), (1, 2)]), "job_id bigint, seq bigint")
